@@ -159,12 +159,14 @@ def repair_method_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- reference SQL (DuckDB) -------------------------------------------------
 
-def _clean_sql(keep_zero=False, inclusive=False, drop_bad_dates=False, across_years=False) -> str:
+def clean_sql(keep_zero=False, inclusive=False, drop_bad_dates=False, across_years=False,
+              relation: str = "stock_readings") -> str:
+    """Reference SQL of the log cleaning over a relation of raw readings."""
     keys = "ItemCode, WhsCode" if across_years else "source_year, ItemCode, WhsCode"
     year_col = "" if across_years else ", source_year"
     date_filter = " AND record_day IS NOT NULL" if drop_bad_dates else ""
     return f"""
-WITH tagged AS ({tagged_readings_sql(keep_zero=keep_zero)}),
+WITH tagged AS ({tagged_readings_sql(keep_zero=keep_zero, relation=relation)}),
 daily AS (
   SELECT {'' if across_years else 'source_year, '}item AS ItemCode, whs AS WhsCode,
          record_day AS RecordDate, max(quantity) AS OnHand
@@ -180,11 +182,11 @@ SELECT ItemCode, WhsCode,
 FROM lagged"""
 
 
-CLEAN_STOCK_READINGS_SQL = _clean_sql()
-CLEAN_KEEP_ZERO_SQL = _clean_sql(keep_zero=True)
-CLEAN_DROP_BAD_DATES_SQL = _clean_sql(drop_bad_dates=True)
-REPAIR_INCLUSIVE_THRESHOLDS_SQL = _clean_sql(inclusive=True)
-REPAIR_ACROSS_YEARS_SQL = _clean_sql(across_years=True)
+CLEAN_STOCK_READINGS_SQL = clean_sql()
+CLEAN_KEEP_ZERO_SQL = clean_sql(keep_zero=True)
+CLEAN_DROP_BAD_DATES_SQL = clean_sql(drop_bad_dates=True)
+REPAIR_INCLUSIVE_THRESHOLDS_SQL = clean_sql(inclusive=True)
+REPAIR_ACROSS_YEARS_SQL = clean_sql(across_years=True)
 NEGATIVE_STOCK_READINGS_SQL = f"SELECT * FROM ({CLEAN_STOCK_READINGS_SQL}) c WHERE OnHand < 0"
 
 OUTLIER_REPORT_SQL = f"""

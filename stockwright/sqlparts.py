@@ -29,8 +29,9 @@ def month_name_date_sql(x: str) -> str:
             f"lpad(regexp_extract({x}, '-([0-9]{{1,2}})$', 1), 2, '0') AS DATE) END)")
 
 
-def tagged_readings_sql(keep_zero: bool = False, keep_unreadable: bool = False) -> str:
-    """CTE body: stock_readings with cleaned fields and the reject reason."""
+def tagged_readings_sql(keep_zero: bool = False, keep_unreadable: bool = False,
+                        relation: str = "stock_readings") -> str:
+    """CTE body: raw readings (stock_readings by default) with cleaned fields and reason."""
     missing = "item IS NULL OR whs IS NULL OR date_text IS NULL"
     if not keep_unreadable:
         missing += " OR qty_text IS NULL"
@@ -50,7 +51,7 @@ def tagged_readings_sql(keep_zero: bool = False, keep_unreadable: bool = False)
                split_part(replace(WhsCode, ' ', ''), '.', 1) AS whs,
                replace(OnHand, ' ', '') AS qty_text,
                replace(RecordDate, ' ', '') AS date_text
-        FROM stock_readings) raw) parsed"""
+        FROM {relation}) raw) parsed"""
 
 
 def jump_sql(v: str, p: str, abs_jump: float = 500.0, rel_jump: float = 5.0,
