@@ -14,31 +14,21 @@ MONTH_NAMES = ["january", "february", "march", "april", "may", "june",
                "july", "august", "september", "october", "november", "december"]
 
 # Four-digit year, month word, one- or two-digit day, separated by '-', nothing else.
-MONTH_NAME_DATE = r"^([0-9]{4})-([A-Za-z]+)-([0-9]{1,2})$"
-
-
-def _month_number(word: Column) -> Column:
-    w = F.lower(word)
-    expr = None
-    for number, (short, full) in enumerate(zip(MONTH_ABBREVIATIONS, MONTH_NAMES), start=1):
-        cond = w.isin(short, full)
-        expr = F.when(cond, F.lit(number)) if expr is None else expr.when(cond, F.lit(number))
-    return expr
+MONTH_NAME_DATE = r"^[0-9]{4}-[A-Za-z]+-[0-9]{1,2}$"
 
 
 def parse_month_name_date(c) -> Column:
     """'2021-Mar-05', '2021-MAR-5' or '2021-March-05' to a date; anything else is null.
 
-    Impossible days such as '2021-Feb-30' give null, as do ISO dates, two-digit
-    years, trailing junk and other month spellings.
+    The shape is checked first; Spark's date parser then reads the month as an
+    English abbreviation or full name in any case and rejects impossible days
+    such as '2021-Feb-30'. ISO dates, two-digit years, trailing junk and other
+    month spellings ('Sept') give null. The expression stays small, because
+    Spark copies it into every filter that uses the parsed date.
     """
     c = as_col(c)
-    matched = c.rlike(MONTH_NAME_DATE)
-    year = F.regexp_extract(c, MONTH_NAME_DATE, 1)
-    month = _month_number(F.regexp_extract(c, MONTH_NAME_DATE, 2))
-    day = F.regexp_extract(c, MONTH_NAME_DATE, 3)
-    iso = F.concat_ws("-", year, F.lpad(month.cast("string"), 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(matched & month.isNotNull(), F.try_to_date(iso, "yyyy-MM-dd"))
+    parsed = F.coalesce(F.try_to_date(c, "yyyy-MMM-d"), F.try_to_date(c, "yyyy-MMMM-d"))
+    return F.when(c.rlike(MONTH_NAME_DATE), parsed)
 
 
 def reformat_as_iso(c) -> Column:

@@ -79,12 +79,30 @@ def usable_readings(readings: DataFrame, keep_zero: bool = False, keep_unreadabl
 
     ``ItemCode``, ``WhsCode`` are cleaned, ``OnHand`` is a double and
     ``RecordDate`` a date (null when unreadable). Other columns are kept.
+
+    The filter is the drop rules in their cheapest equivalent form: the null
+    checks are on the raw columns (removing spaces never makes a value null),
+    so Parquet skips them at the scan, and a marker such as ``DC`` is never a
+    number, so ``quantity != 0`` covers the marker, non-numeric and zero rules.
     """
-    tagged = tag_readings(readings, keep_zero, keep_unreadable, invalid_markers)
-    return (tagged.filter(F.col("reason").isNull())
-            .drop("ItemCode", "WhsCode", "OnHand", "RecordDate", "reason")
-            .withColumnsRenamed({"item": "ItemCode", "whs": "WhsCode",
-                                 "quantity": "OnHand", "record_day": "RecordDate"}))
+    present = (F.col("ItemCode").isNotNull() & F.col("WhsCode").isNotNull()
+               & F.col("RecordDate").isNotNull())
+    qty_text = strip_spaces(F.col("OnHand"))
+    quantity = to_number(qty_text)
+    if keep_unreadable:
+        keep = ~F.coalesce(qty_text.isin(*invalid_markers), F.lit(False))
+        if not keep_zero:
+            keep = keep & F.coalesce(quantity != 0.0, F.lit(True))
+    else:
+        present = present & F.col("OnHand").isNotNull()
+        keep = quantity.isNotNull() if keep_zero else (quantity != 0.0)
+    kept = readings.filter(present & keep)
+    return kept.withColumns({
+        "ItemCode": strip_spaces(F.col("ItemCode")),
+        "WhsCode": warehouse_code(strip_spaces(F.col("WhsCode"))),
+        "OnHand": quantity,
+        "RecordDate": parse_month_name_date(strip_spaces(F.col("RecordDate"))),
+    })
 
 
 def rejected_readings(readings: DataFrame, invalid_markers: Sequence[str] = INVALID_MARKERS
