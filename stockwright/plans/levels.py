@@ -74,26 +74,32 @@ def stock_valuation_by_warehouse(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_items"))
 
 
-def capture_audit(levels: DataFrame) -> DataFrame:
-    """Per capture day: rows, pairs, repeated pairs, first and last capture, missing pairs.
+def pair_day_counts(levels: DataFrame) -> DataFrame:
+    """Rows and first/last capture per (capture day, item, warehouse)."""
+    lv = levels.select(strip_spaces(F.col("ItemCode")).alias("ItemCode"), "WhsCode",
+                       F.to_date("captured_at").alias("capture_day"), "captured_at")
+    return lv.groupBy("capture_day", "ItemCode", "WhsCode").agg(
+        F.count(F.lit(1)).alias("n"), F.min("captured_at").alias("first"),
+        F.max("captured_at").alias("last"))
+
+
+def audit_from_pair_days(pair_days: DataFrame) -> DataFrame:
+    """The capture audit from per-pair counts (partial counts of one pair-day add up).
 
     A pair is missing on a capture day when it was captured on the previous
     capture day but not on this one. Each pair's next capture day comes from one
     window over the pair; the list of capture days is one row per calendar day.
     """
-    lv = levels.select(strip_spaces(F.col("ItemCode")).alias("ItemCode"), "WhsCode",
-                       F.to_date("captured_at").alias("capture_day"), "captured_at")
-    pair_days = lv.groupBy("capture_day", "ItemCode", "WhsCode").agg(
-        F.count(F.lit(1)).alias("n"), F.min("captured_at").alias("first"),
-        F.max("captured_at").alias("last"))
+    pair_days = pair_days.groupBy("capture_day", "ItemCode", "WhsCode").agg(
+        F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
     days = pair_days.groupBy("capture_day").agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("pairs"),
         F.count_if(F.col("n") > 1).alias("repeated_pairs"),
         F.min("first").alias("first_capture"), F.max("last").alias("last_capture"))
     # One row per capture day: small by construction (bounded by the calendar).
-    calendar = days.select("capture_day", F.lead("capture_day").over(
-        Window.orderBy("capture_day")).alias("next_day"),
-        F.lag("capture_day").over(Window.orderBy("capture_day")).alias("prev_day"))
+    by_day = Window.orderBy("capture_day")
+    calendar = days.select("capture_day", F.lead("capture_day").over(by_day).alias("next_day"),
+                           F.lag("capture_day").over(by_day).alias("prev_day"))
     seen_next = pair_days.select("capture_day", F.lead("capture_day").over(
         Window.partitionBy("ItemCode", "WhsCode").orderBy("capture_day")).alias("pair_next"))
     gone = (seen_next.join(calendar.select("capture_day", "next_day"), "capture_day")
@@ -107,6 +113,11 @@ def capture_audit(levels: DataFrame) -> DataFrame:
                       "last_capture", missing.cast("long").alias("missing_pairs"))
 
 
+def capture_audit(levels: DataFrame) -> DataFrame:
+    """Per capture day: rows, pairs, repeated pairs, first and last capture, missing pairs."""
+    return audit_from_pair_days(pair_day_counts(levels))
+
+
 def nightly_capture_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Check each nightly capture run: size, reruns and pairs missing since the night before."""
     return capture_audit(tables.stock_levels(spark, folder))

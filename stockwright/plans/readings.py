@@ -64,13 +64,19 @@ def clean_readings(readings: DataFrame, options: CleaningOptions = STANDARD,
     With ``details`` the rows carry the repair columns of the outlier report
     instead of the canonical layout.
     """
-    keys = series_keys(options)
     usable = R.usable_readings(readings, keep_zero=options.keep_zero,
                                keep_unreadable=options.fill_missing)
     if options.keep_invalid:
         dc = R.invalid_readings(readings).withColumn("OnHand", F.lit(None).cast("double"))
         usable = usable.select(*S.YEAR_HISTORY_KEY, "OnHand").unionByName(
             dc.select(*S.YEAR_HISTORY_KEY, "OnHand"))
+    return clean_usable(usable, options, details)
+
+
+def clean_usable(usable: DataFrame, options: CleaningOptions = STANDARD,
+                 details: bool = False) -> DataFrame:
+    """Usable readings (cleaned fields, typed values) to the cleaned history."""
+    keys = series_keys(options)
     daily = daily_readings(usable, options)
     if options.baseline == "accepted":
         repaired = repair_against_accepted(daily, keys, abs_jump=options.abs_jump,
@@ -90,6 +96,11 @@ def clean_readings(readings: DataFrame, options: CleaningOptions = STANDARD,
     return S.project_history(out, with_year=not options.across_years)
 
 
+def outlier_rows(usable: DataFrame, options: CleaningOptions = STANDARD) -> DataFrame:
+    """The outlier report rows that count as a jump."""
+    return clean_usable(usable, options, details=True).filter(F.col("is_outlier"))
+
+
 def _clean(spark: SparkSession, folder: str, options: CleaningOptions) -> DataFrame:
     return clean_readings(tables.stock_readings(spark, folder), options)
 
