@@ -8,6 +8,8 @@ day's state can never change again and is dropped.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,6 +22,11 @@ from pyspark.sql.types import ArrayType, DateType, DoubleType, LongType, StringT
 from stockwright.operators.readings import usable_readings
 from stockwright.streaming.tables import read_partitions, replace_partitions
 
+from pyspark import cloudpickle
+
+# Executors need not have this package installed: functions here are shipped by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DAY_MS = 86_400_000
 TOTALS = StructType([
     StructField("WhsCode", StringType()),
