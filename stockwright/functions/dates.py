@@ -34,3 +34,8 @@ def parse_month_name_date(c) -> Column:
 def reformat_as_iso(c) -> Column:
     """Rewrite a month-name text date as 'yyyy-MM-dd' text; unreadable gives null."""
     return F.date_format(parse_month_name_date(c), "yyyy-MM-dd")
+
+
+def reformat_date(c, input_format: str = "yyyy-MMM-dd", output_format: str = "yyyy-MM-dd") -> Column:
+    """Rewrite a text date from one pattern to another; the result is text, null if unreadable."""
+    return F.date_format(F.try_to_date(as_col(c), input_format), output_format)

@@ -46,3 +46,26 @@ def first_row_per_group(df: DataFrame, keys: Sequence[str], order_col: str) -> D
     picked = df.groupBy(*keys).agg(F.min(first).alias("__first"))
     return picked.select(*keys, *[F.col("__first").getField(c).alias(c)
                                   for c in df.columns if c not in keys])
+
+
+def distinct_rows(df: DataFrame, order_col: str | None = None) -> DataFrame:
+    """Rows that differ in some column; with ``order_col`` the earliest copy is kept.
+
+    Without an order column this is ``dropDuplicates()``. With one, rows equal
+    in every other column keep the smallest ``order_col``.
+    """
+    if order_col is None:
+        return df.dropDuplicates()
+    others = [c for c in df.columns if c != order_col]
+    return df.groupBy(*others).agg(F.min(order_col).alias(order_col)).select(*df.columns)
+
+
+def union_by_name(frames) -> DataFrame:
+    """Bag union of any number of tables, matched by column name."""
+    frames = list(frames)
+    if not frames:
+        raise ValueError("nothing to union")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

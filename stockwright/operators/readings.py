@@ -120,3 +120,36 @@ def invalid_readings(readings: DataFrame, invalid_markers: Sequence[str] = INVAL
     return (tagged.filter(F.col("reason") == INVALID)
             .drop("ItemCode", "WhsCode", "OnHand", "RecordDate", "reason", "quantity")
             .withColumnsRenamed({"item": "ItemCode", "whs": "WhsCode", "record_day": "RecordDate"}))
+
+
+# --- the drop rules one by one ---------------------------------------------------
+# usable_readings applies all of them in one fused filter; these are the same
+# rules as separate steps, for callers composing their own cleaning.
+
+READING_FIELDS = ("ItemCode", "WhsCode", "OnHand", "RecordDate")
+
+
+def drop_missing(df: DataFrame, subset: Sequence[str] = READING_FIELDS) -> DataFrame:
+    """Drop readings with a null in any of ``subset``."""
+    return df.na.drop(subset=list(subset))
+
+
+def flag_validity(df: DataFrame, column: str = "OnHand",
+                  invalid_markers: Sequence[str] = INVALID_MARKERS) -> DataFrame:
+    """``ValidFor`` is 'N' when the quantity text is exactly a marker, else 'Y'."""
+    return df.withColumn("ValidFor", F.when(F.col(column).isin(*invalid_markers), "N").otherwise("Y"))
+
+
+def drop_invalid(df: DataFrame) -> DataFrame:
+    """Drop the readings flagged 'N'; the item's other readings stay."""
+    return df.filter(F.col("ValidFor") != "N")
+
+
+def cast_quantity(df: DataFrame, column: str = "OnHand") -> DataFrame:
+    """Quantity text to double; anything but plain decimal or exponent notation is null."""
+    return df.withColumn(column, to_number(F.col(column)))
+
+
+def drop_zero(df: DataFrame, column: str = "OnHand") -> DataFrame:
+    """Drop zero quantities and, as a comparison with null is never true, null ones."""
+    return df.filter(F.col(column) != 0.0)

@@ -16,8 +16,9 @@ from stockwright.sqlparts import merged_history_sql, number_sql
 
 
 def coerce_measures(levels: DataFrame) -> DataFrame:
-    """The four measures to doubles (plain decimal or exponent notation), else null."""
-    return levels.withColumns({c: to_number(F.col(c)) for c in S.MEASURES})
+    """Whichever of the four measures exist, to doubles (plain decimal or exponent
+    notation), else null; no row is lost."""
+    return levels.withColumns({c: to_number(F.col(c)) for c in S.MEASURES if c in levels.columns})
 
 
 def capture_defaults(levels: DataFrame) -> DataFrame:

@@ -189,3 +189,26 @@ def test_spaces_removed_everywhere(spark):
     df = readings_df(spark, [(" K 1 ", "W 1.2", " 1 200 ", " 2020-Jan-05 ")])
     row = clean_readings(df, STANDARD).first()
     assert (row.ItemCode, row.WhsCode, row.OnHand, row.RecordDate) == ("K1", "W1", 1200.0, D(2020, 1, 5))
+
+
+def test_drop_rules_one_by_one_equal_the_fused_filter(spark, sf0001):
+    from stockwright import tables
+    raw = tables.stock_readings(spark, sf0001)
+    stepwise = R.drop_zero(R.cast_quantity(R.drop_invalid(R.flag_validity(R.drop_missing(
+        raw.withColumns({c: F.replace(F.col(c), F.lit(" "), F.lit("")) for c in R.READING_FIELDS}))))))
+    assert stepwise.count() == R.usable_readings(raw).count()
+
+
+def test_named_table_unpivots_like_a_sheet(spark):
+    wide = spark.createDataFrame([(0, "K1", 5, "2020-Jan-01", "A.1"), (1, "K2", 6, None, "x")],
+                                 "n long, Item string, A long, Date string, `A.1` string")
+    rows = SH.named_table_rows(wide, "/w/2020.xlsx", 2020, "n")
+    out = clean_workbooks(rows).collect()
+    assert sorted((r.ItemCode, r.WhsCode, r.OnHand) for r in out) == [("K1", "A", 5.0), ("K2", "A", 6.0)]
+
+
+def test_distinct_rows_keeps_earliest(spark):
+    from stockwright.operators.dedup import distinct_rows, union_by_name
+    df = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "i int, v string")
+    assert sorted(tuple(r) for r in distinct_rows(df, "i").collect()) == [(1, "a"), (3, "b")]
+    assert union_by_name([df, df.select("v", "i")]).count() == 6
