@@ -47,14 +47,16 @@ def stream_nightly_snapshots(levels: DataFrame, history: DataFrame, table_path:
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = rows_without_key_in(snapshot_rows(batch), history)
-        days = [r[0] for r in new.select("RecordDate").distinct().collect()]
-        if not days:
-            return
-        current = read_partitions(spark, table_path, S.HISTORY, "RecordDate", days)
-        merged = top_row_per_key(current.unionByName(new), S.HISTORY_KEY, "OnHand",
-                                 columns=S.HISTORY_COLUMNS)
-        replace_partitions(merged, table_path, "RecordDate", days)
+        new = rows_without_key_in(snapshot_rows(batch), history).persist()
+        try:
+            days = [r[0] for r in new.select("RecordDate").distinct().collect()]
+            if days:
+                current = read_partitions(spark, table_path, S.HISTORY, "RecordDate", days)
+                merged = top_row_per_key(current.unionByName(new), S.HISTORY_KEY, "OnHand",
+                                         columns=S.HISTORY_COLUMNS)
+                replace_partitions(merged, table_path, "RecordDate", days)
+        finally:
+            new.unpersist()
 
     writer = levels.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint_path)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

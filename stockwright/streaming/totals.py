@@ -28,11 +28,13 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DAY_MS = 86_400_000
+MONTH = "month"
 TOTALS = StructType([
     StructField("WhsCode", StringType()),
+    StructField("RecordDate", DateType()),
     StructField("total_onhand", DoubleType()),
     StructField("n_items", LongType()),
-    StructField("RecordDate", DateType()),
+    StructField(MONTH, DateType()),
 ])
 OUTPUT = StructType([
     StructField("WhsCode", StringType()),
@@ -68,19 +70,17 @@ def _fold_day(max_days_late: int):
             state.remove()
             return
         whs, day = key
-        best = pd.Series(dtype="float64")
-        if state.exists:
-            items, quantities = state.get
-            best = pd.Series(list(quantities), index=list(items), dtype="float64")
+        best: dict[str, float] = dict(zip(*state.get)) if state.exists else {}
         for pdf in batches:
-            batch_best = pdf.groupby("ItemCode")["OnHand"].max()
-            best = pd.concat([best, batch_best]).groupby(level=0).max()
-        state.update((list(best.index), [float(v) for v in best.values]))
+            for item, qty in zip(pdf["ItemCode"].tolist(), pdf["OnHand"].tolist()):
+                if item not in best or qty > best[item]:
+                    best[item] = qty
+        state.update((list(best), list(best.values())))
         day_ms = int(pd.Timestamp(day).value // 1_000_000)
         expiry = day_ms + (max_days_late + 1) * DAY_MS
         state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
         yield pd.DataFrame({"WhsCode": [whs], "RecordDate": [day],
-                            "total_onhand": [float(best.sum())], "n_items": [int(len(best))]})
+                            "total_onhand": [float(sum(best.values()))], "n_items": [len(best)]})
     return fold
 
 
@@ -95,14 +95,20 @@ def stream_daily_warehouse_totals(readings: DataFrame, table_path: str, checkpoi
         _fold_day(max_days_late), OUTPUT, STATE, "update", GroupStateTimeout.EventTimeTimeout)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
+        # The table is stored by month, so a batch rewrites a few folders even
+        # when its readings touch many days.
+        # The batch is used twice; keep it so the state step runs once per batch.
         spark = batch.sparkSession
-        days = [r[0] for r in batch.select("RecordDate").distinct().collect()]
-        if not days:
-            return
-        fresh = batch.select(*[f.name for f in TOTALS.fields])
-        current = read_partitions(spark, table_path, TOTALS, "RecordDate", days).join(
-            fresh.select("WhsCode", "RecordDate"), ["WhsCode", "RecordDate"], "left_anti")
-        replace_partitions(current.unionByName(fresh), table_path, "RecordDate", days)
+        fresh = batch.withColumn(MONTH, F.trunc("RecordDate", "month")).select(
+            *[f.name for f in TOTALS.fields]).persist()
+        try:
+            months = [r[0] for r in fresh.select(MONTH).distinct().collect()]
+            if months:
+                current = read_partitions(spark, table_path, TOTALS, MONTH, months).join(
+                    fresh.select("WhsCode", "RecordDate"), ["WhsCode", "RecordDate"], "left_anti")
+                replace_partitions(current.unionByName(fresh), table_path, MONTH, months)
+        finally:
+            fresh.unpersist()
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(run_batch)
               .option("checkpointLocation", checkpoint_path))
