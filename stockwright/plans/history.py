@@ -339,6 +339,32 @@ def warehouse_item_coverage(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("ItemCode").alias("n_items"), F.count(F.lit(1)).alias("n_rows"))
 
 
+def stock_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory turnover per series and year: outflow divided by average stock.
+
+    ``outflow`` sums the decreases between consecutive readings dated in the
+    year; ``avg_onhand`` averages the year's readings; ``turnover`` is null when
+    the average is not positive.
+    """
+    moved = with_movements(_base(spark, folder)).withColumn("year", F.year("RecordDate"))
+    per_year = moved.groupBy(*S.SERIES_KEY, "year").agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.sum(F.coalesce(F.col("outflow"), F.lit(0.0))).alias("outflow"),
+        F.avg("OnHand").alias("avg_onhand"))
+    turnover = F.when(F.col("avg_onhand") > 0, F.col("outflow") / F.col("avg_onhand"))
+    return per_year.withColumn("turnover", turnover)
+
+
+def restock_events(spark: SparkSession, folder: str, min_inflow: float = 0.0) -> DataFrame:
+    """Every replenishment: a reading above the one before it, with the days since the last one."""
+    moved = with_movements(_base(spark, folder)).filter(F.col("inflow") > min_inflow)
+    w = series_window(S.SERIES_KEY)
+    return moved.select(*S.SERIES_KEY, "RecordDate", "prev_onhand", "OnHand",
+                        F.col("inflow").alias("restocked"),
+                        F.date_diff("RecordDate", F.lag("RecordDate").over(w)).cast("int")
+                        .alias("days_since_last_restock"))
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------
 
 _MERGED = merged_history_sql()
@@ -480,3 +506,15 @@ WAREHOUSE_ITEM_COVERAGE_SQL = f"""
 SELECT WhsCode, CAST(year(RecordDate) AS INTEGER) AS year, count(DISTINCT ItemCode) AS n_items,
        count(*) AS n_rows
 FROM ({_BASE}) b GROUP BY ALL"""
+
+STOCK_TURNOVER_SQL = f"""
+SELECT ItemCode, WhsCode, CAST(year(RecordDate) AS INTEGER) AS year, count(*) AS n_readings,
+       coalesce(sum(outflow), 0) AS outflow, avg(OnHand) AS avg_onhand,
+       CASE WHEN avg(OnHand) > 0 THEN coalesce(sum(outflow), 0) / avg(OnHand) END AS turnover
+FROM ({_MOVES}) m GROUP BY ALL"""
+
+RESTOCK_EVENTS_SQL = f"""
+SELECT ItemCode, WhsCode, RecordDate, prev_onhand, OnHand, inflow AS restocked,
+       CAST(RecordDate - lag(RecordDate) OVER (PARTITION BY ItemCode, WhsCode ORDER BY RecordDate)
+            AS INTEGER) AS days_since_last_restock
+FROM ({_MOVES}) m WHERE inflow > 0"""
