@@ -7,10 +7,11 @@ classifier is Spark ML's logistic regression, trained on the cluster.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -124,11 +125,33 @@ def labelled_snapshots(base: DataFrame, lead_time_days: int = 120,
     return snaps.select(*S.SERIES_KEY, "RecordDate", *FEATURES, label.alias("label"))
 
 
-def train_stockout_model(snapshots: DataFrame):
-    """Fit a logistic regression of the run-out label on the stock features."""
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
+@dataclass(frozen=True)
+class StockoutModel:
+    """A fitted logistic regression: weights of ``FEATURES`` and an intercept."""
+
+    coefficients: tuple[float, ...]
+    intercept: float
+
+    def risk(self) -> Column:
+        """Probability of running out, as a column expression over the features."""
+        margin = F.lit(self.intercept)
+        for name, weight in zip(FEATURES, self.coefficients):
+            margin = margin + F.lit(weight) * F.col(name)
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
+def train_stockout_model(snapshots: DataFrame) -> StockoutModel:
+    """Fit a logistic regression of the run-out label on the stock features.
+
+    Training runs on the cluster; the result is a handful of numbers, so
+    scoring is a plain column expression and no model object is shipped to
+    tasks.
+    """
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="skip")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[assembler, lr]).fit(snapshots)
+    fitted = Pipeline(stages=[assembler, lr]).fit(snapshots).stages[-1]
+    return StockoutModel(tuple(float(w) for w in fitted.coefficients.toArray()),
+                         float(fitted.intercept))
 
 
 def current_features(base: DataFrame, levels: DataFrame) -> DataFrame:
@@ -151,8 +174,8 @@ def stockout_risk_model(spark: SparkSession, folder: str, lead_time_days: int =
     """Risk that each item runs out in each warehouse within the sea-freight lead time."""
     base = history_base(tables.yearly_history(spark, folder))
     model = train_stockout_model(labelled_snapshots(base, lead_time_days, stockout_level))
-    scored = model.transform(current_features(base, tables.stock_levels(spark, folder)))
-    risk = vector_to_array("probability")[1]
+    scored = current_features(base, tables.stock_levels(spark, folder))
+    risk = model.risk()
     return scored.select(*S.SERIES_KEY, "onhand", F.col("rate_90").alias("avg_daily_outflow"),
                          F.col("cover_90").alias("days_of_cover"), risk.alias("risk"),
                          (risk >= 0.5).alias("at_risk"))

@@ -91,7 +91,8 @@ def test_stockout_model_held_out_auc(spark, sf001):
     cut = snaps.select(F.percentile_approx(F.date_diff("RecordDate", F.lit("1970-01-01").cast("date")), 0.7)).first()[0]
     day = F.date_diff("RecordDate", F.lit("1970-01-01").cast("date"))
     model = M.train_stockout_model(snaps.filter(day <= cut))
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(snaps.filter(day > cut)))
+    held_out = snaps.filter(day > cut).withColumn("risk", model.risk())
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="risk").evaluate(held_out)
     assert auc > 0.75
     scored = M.stockout_risk_model(spark, sf001)
     assert scored.count() == base.select(*S.SERIES_KEY).distinct().count()
