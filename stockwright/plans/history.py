@@ -365,7 +365,7 @@ def restock_events(spark: SparkSession, folder: str, min_inflow: float = 0.0) ->
                         .alias("days_since_last_restock"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- check SQL (DuckDB) -----------------------------------------------------
 
 _MERGED = merged_history_sql()
 _BASE = history_base_sql()

@@ -17,7 +17,7 @@ _DIGIT = ("(CASE WHEN unicode({c}) BETWEEN 48 AND 57 THEN unicode({c}) - 48 "
           "WHEN unicode({c}) BETWEEN 65296 AND 65305 THEN unicode({c}) - 65296 END)")
 _NAME = "regexp_extract(path, '[^/]*$', 0)"
 
-# Reference SQL: covers ASCII and full-width digits, the scripts in the listing.
+# Check SQL: covers ASCII and full-width digits, the scripts in the listing.
 DISCOVER_YEARLY_INPUTS_SQL = f"""
 SELECT path, CAST({_DIGIT.format(c=f'substr({_NAME}, 1, 1)')} * 1000
                 + {_DIGIT.format(c=f'substr({_NAME}, 2, 1)')} * 100

@@ -149,7 +149,7 @@ def snapshot_history_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return both.withColumn("diff", F.col("level_onhand") - F.col("history_onhand"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- check SQL (DuckDB) -----------------------------------------------------
 
 COERCE_LEVEL_MEASURES_SQL = f"""
 SELECT ItemCode, WhsCode, {number_sql('OnHand')} AS OnHand, {number_sql('IsCommited')} AS IsCommited,

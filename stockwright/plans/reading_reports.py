@@ -183,7 +183,7 @@ def approx_frequent_item_codes(spark: SparkSession, folder: str, min_share: floa
             .filter(F.col("share") >= min_share))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- check SQL (DuckDB) -----------------------------------------------------
 
 _TAGGED = tagged_readings_sql()
 _USABLE = f"""SELECT source, source_year, line_no, captured_at, item AS ItemCode, whs AS WhsCode,

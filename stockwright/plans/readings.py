@@ -168,11 +168,11 @@ def repair_method_diff(spark: SparkSession, folder: str) -> DataFrame:
     return joined.filter(~F.col("raw_baseline_onhand").eqNullSafe(F.col("accepted_baseline_onhand")))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- check SQL (DuckDB) -----------------------------------------------------
 
 def clean_sql(keep_zero=False, inclusive=False, drop_bad_dates=False, across_years=False,
               relation: str = "stock_readings") -> str:
-    """Reference SQL of the log cleaning over a relation of raw readings."""
+    """Check SQL of the log cleaning over a relation of raw readings."""
     keys = "ItemCode, WhsCode" if across_years else "source_year, ItemCode, WhsCode"
     year_col = "" if across_years else ", source_year"
     date_filter = " AND record_day IS NOT NULL" if drop_bad_dates else ""

@@ -1,4 +1,4 @@
-"""Reusable fragments of the DuckDB reference SQL that checks the Spark queries.
+"""Reusable fragments of the DuckDB check SQL that states what the Spark queries return.
 
 Each query that can state its result in SQL keeps that SQL as a constant
 beside its Spark code; these helpers spell the shared cleaning rules once, in

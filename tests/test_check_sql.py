@@ -24,6 +24,6 @@ def _cases():
 
 @pytest.mark.parametrize("query, sql", list(_cases()))
 @pytest.mark.parametrize("folder_name", ["odd", "sf0.001"])
-def test_matches_reference_sql(spark, data_root, folder_name, query, sql):
+def test_matches_check_sql(spark, data_root, folder_name, query, sql):
     folder = f"{data_root}/{folder_name}"
     assert_same_rows(query(spark, folder), folder, sql)
