@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright import schema as S
+from stockwright import tables
 from stockwright.operators import quality as Q
 from stockwright.operators import sheets as SH
 from stockwright.operators.readings import rejected_readings
 from stockwright.plans.history import merge_yearly
 from stockwright.plans.readings import STANDARD, CleaningOptions, clean_readings
-from stockwright.plans.workbooks import clean_workbooks
+from stockwright.plans.workbooks import CLEAN_YEAR_WORKBOOKS_SQL, clean_workbooks
+from stockwright.session import work_folder
 from stockwright.sinks.parquet import read_parquet, write_by_year, write_parquet
 
 log = logging.getLogger(__name__)
@@ -151,3 +153,19 @@ def run_clean_years_resumable(sheet: DataFrame, output_path: str,
 def resumable_output(spark: SparkSession, output_path: str) -> DataFrame:
     """The yearly history written by the resumable run."""
     return spark.read.schema(S.YEARLY_HISTORY).parquet(f"{output_path.rstrip('/')}/history")
+
+
+def restart_clean_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the workbooks year by year, stop after the first year, then restart.
+
+    The restarted run skips the finished year and completes the rest; the
+    final yearly history equals one uninterrupted run.
+    """
+    out = work_folder(spark, "restart-clean-years")
+    sheet = tables.sheet_rows(spark, folder)
+    run_clean_years_resumable(sheet, out, stop_after=1)
+    run_clean_years_resumable(sheet, out)
+    return resumable_output(spark, out)
+
+
+RESTART_CLEAN_YEARS_SQL = CLEAN_YEAR_WORKBOOKS_SQL
