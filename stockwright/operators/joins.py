@@ -29,3 +29,13 @@ def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "
     if size["rows"] <= max_rows and (size["cells"] or 0) <= max_cells:
         return big.join(F.broadcast(small), list(on), how)
     return big.join(small, list(on), how)
+
+
+def rows_without_key(dataset: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``dataset`` whose key ``target`` lacks; a null key part matches a null.
+
+    Repeated dataset rows with a new key are all kept. The anti join shuffles
+    both sides on the key (or broadcasts ``target`` when Spark finds it small).
+    """
+    cond = [dataset[k].eqNullSafe(target[k]) for k in keys]
+    return dataset.join(target.select(*keys), cond, "left_anti")

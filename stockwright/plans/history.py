@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stockwright import schema as S
 from stockwright import tables
 from stockwright.operators.dedup import top_row_per_key
+from stockwright.operators.joins import rows_without_key
 from stockwright.operators.series import series_window
 from stockwright.sqlparts import history_base_sql, merged_history_sql
 
@@ -109,8 +110,7 @@ def publish_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def rows_without_key_in(dataset: DataFrame, target: DataFrame) -> DataFrame:
     """Dataset rows whose (item, warehouse, day) the target lacks; null dates match."""
-    cond = [dataset[k].eqNullSafe(target[k]) for k in S.HISTORY_KEY]
-    return dataset.join(target.select(*S.HISTORY_KEY), cond, "left_anti")
+    return rows_without_key(dataset, target, S.HISTORY_KEY)
 
 
 def publish_history_skip_existing(spark: SparkSession, folder: str,

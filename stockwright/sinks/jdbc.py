@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright import schema as S
-from stockwright.plans.history import rows_without_key_in
+from stockwright.operators.joins import rows_without_key
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +67,7 @@ def append_new_keys(df: DataFrame, url: str, table: str, user: str | None = None
     appended, counted while writing.
     """
     existing = read_table(df.sparkSession, url, table, user, password, driver, options)
-    new_rows = rows_without_key_in(S.project_history(df), existing.select(*S.HISTORY_KEY))
+    new_rows = rows_without_key(S.project_history(df), existing, S.HISTORY_KEY)
     seen = Observation("appended")
     counted = new_rows.observe(seen, F.count(F.lit(1)).alias("rows"))
     opts = _options(url, table, user, password, driver, options)
