@@ -21,6 +21,7 @@ from stockwright.plans.history import merge_yearly
 from stockwright.plans.readings import STANDARD, CleaningOptions, clean_readings
 from stockwright.plans.workbooks import CLEAN_YEAR_WORKBOOKS_SQL, clean_workbooks
 from stockwright.session import work_folder
+from stockwright.sinks import jdbc
 from stockwright.sinks.parquet import read_parquet, write_by_year, write_parquet
 
 log = logging.getLogger(__name__)
@@ -108,6 +109,25 @@ def history_report(history: DataFrame, sample_size: int = 10) -> HistoryReport:
                          Q.sample_rows(history, S.HISTORY_KEY, sample_size))
 
 
+def run_validate_history(spark: SparkSession, history_path: str, sample_size: int = 10
+                         ) -> HistoryReport:
+    """Report on a consolidated history dataset; asserts nothing and never fails on data."""
+    return history_report(spark.read.parquet(history_path), sample_size)
+
+
+def run_publish_history(spark: SparkSession, history_path: str, url: str, table: str,
+                        skip_existing: bool = False, **connection) -> int:
+    """Append a consolidated history dataset to a reporting table; returns rows appended.
+
+    By default every row is appended (a second run doubles the table); with
+    ``skip_existing`` only rows whose key the table lacks are appended.
+    """
+    history = spark.read.schema(S.HISTORY).parquet(history_path)
+    if skip_existing:
+        return jdbc.append_new_keys(history, url, table, **connection)
+    return jdbc.publish_history(history, url, table, **connection)
+
+
 # --- resumable yearly cleaning -----------------------------------------------
 
 PROGRESS = "_progress"

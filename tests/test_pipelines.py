@@ -140,3 +140,14 @@ def test_snapshot_rerun_adds_nothing(spark, sf0001):
     from stockwright.plans.history import rows_without_key_in
     again = rows_without_key_in(snapshot_rows(tables.stock_levels(spark, sf0001)), appended)
     assert again.count() == 0
+
+
+def test_validate_and_publish_from_paths(spark, scratch_dir, sf0001):
+    path = f"{scratch_dir}/history"
+    S.project_history(merge_yearly(tables.yearly_history(spark, sf0001))).write.parquet(path)
+    report = P.run_validate_history(spark, path)
+    n = report.metrics.first().row_count
+    url = _derby()
+    assert P.run_publish_history(spark, path, url, "H", driver=DERBY) == n
+    assert P.run_publish_history(spark, path, url, "H", skip_existing=True, driver=DERBY) == 0
+    assert jdbc.read_table(spark, url, "H", driver=DERBY).count() == n
