@@ -49,3 +49,30 @@ def test_merge_is_idempotent(spark, rows):
     merged = merge_yearly(yearly)
     again = merge_yearly(merged.withColumn("source_year", F.lit(0)))
     assert normalised(S.project_history(again).collect()) == normalised(S.project_history(merged).collect())
+
+
+def _jump(v, p, abs_jump=500.0, rel_jump=5.0):
+    return abs(v - p) > abs_jump or (p != 0 and abs((v - p) / p) > rel_jump)
+
+
+def _brute_force(values):
+    raw = [values[0]] + [p if _jump(v, p) else v for p, v in zip(values, values[1:])]
+    accepted, a = [], None
+    for v in values:
+        a = v if a is None or not _jump(v, a) else a
+        accepted.append(a)
+    return raw, accepted
+
+
+@SETTINGS
+@given(st.lists(st.sampled_from([1.0, 5.0, 10.0, 60.0, 100.0, 600.0, 900.0, 5000.0, -2.0, 3.0, 361.0]),
+                min_size=1, max_size=30))
+def test_repairs_match_brute_force(spark, values):
+    import datetime as dt
+
+    from stockwright.operators.series import repair_against_accepted, repair_jumps
+    rows = [("K", "W", 2020, dt.date(2020, 1, 1) + dt.timedelta(days=i), v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "ItemCode string, WhsCode string, source_year int, RecordDate date, OnHand double")
+    raw, accepted = _brute_force(values)
+    assert [r.OnHand for r in repair_jumps(df, S.YEAR_SERIES_KEY).orderBy("RecordDate").collect()] == raw
+    assert [r.OnHand for r in repair_against_accepted(df, S.YEAR_SERIES_KEY).orderBy("RecordDate").collect()] == accepted
