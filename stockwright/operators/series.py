@@ -134,3 +134,34 @@ def repair_against_accepted(df: DataFrame, keys: Sequence[str], value: str = "On
     rows = F.transform("__s", lambda x, i: F.struct(x["d"].alias(order_col),
                                                      F.col("__out")[i].alias(value)))
     return folded.select(*keys, F.inline(rows))
+
+
+def repair_both_ways(df: DataFrame, keys: Sequence[str], value: str = "OnHand",
+                     order_col: str = "RecordDate", abs_jump: float = DEFAULT_ABS_JUMP,
+                     rel_jump: float = DEFAULT_REL_JUMP, inclusive: bool = False) -> DataFrame:
+    """Both repairs of every value from one pass over each series.
+
+    Each series is gathered once into a sorted array (bounded by its days);
+    ``raw`` compares every value with the previous one, ``accepted`` with the
+    last accepted value. Output: the keys, ``order_col``, ``raw``, ``accepted``.
+    """
+    entries = F.sort_array(F.collect_list(F.struct(F.col(order_col).alias("d"),
+                                                   F.col(value).alias("v"))))
+    gathered = df.groupBy(*keys).agg(entries.alias("__s"))
+
+    def step(acc, x):
+        accepted = acc["a"]
+        keep = accepted.isNull() | ~is_jump(x["v"], accepted, abs_jump, rel_jump, inclusive)
+        new_a = F.when(keep, x["v"]).otherwise(accepted)
+        return F.struct(new_a.alias("a"), F.concat(acc["out"], F.array(new_a)).alias("out"))
+
+    init = F.struct(F.lit(None).cast("double").alias("a"),
+                    F.array().cast("array<double>").alias("out"))
+    folded = gathered.withColumn("__acc", F.aggregate("__s", init, step)["out"])
+
+    def entry(x, i):
+        prev = F.when(i > 0, F.col("__s")[i - 1]["v"])
+        raw = F.when(is_jump(x["v"], prev, abs_jump, rel_jump, inclusive), prev).otherwise(x["v"])
+        return F.struct(x["d"].alias(order_col), raw.alias("raw"), F.col("__acc")[i].alias("accepted"))
+
+    return folded.select(*keys, F.inline(F.transform("__s", entry)))

@@ -23,6 +23,7 @@ from stockwright.operators.series import (
     DEFAULT_ABS_JUMP,
     DEFAULT_REL_JUMP,
     repair_against_accepted,
+    repair_both_ways,
     repair_jumps,
 )
 from stockwright.sqlparts import jump_sql, tagged_readings_sql
@@ -156,16 +157,16 @@ def negative_stock_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repair_method_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Keys where repairing against the raw and the accepted previous value differ."""
-    readings = tables.stock_readings(spark, folder)
-    raw = clean_readings(readings, STANDARD).select(
-        *S.YEAR_HISTORY_KEY, F.col("OnHand").alias("raw_baseline_onhand"))
-    accepted = clean_readings(readings, replace(STANDARD, baseline="accepted")).select(
-        *S.YEAR_HISTORY_KEY, F.col("OnHand").alias("accepted_baseline_onhand"))
-    cond = [raw[k].eqNullSafe(accepted[k]) for k in S.YEAR_HISTORY_KEY]
-    joined = raw.join(accepted, cond, "inner").select(
-        *[raw[k] for k in S.YEAR_HISTORY_KEY], "raw_baseline_onhand", "accepted_baseline_onhand")
-    return joined.filter(~F.col("raw_baseline_onhand").eqNullSafe(F.col("accepted_baseline_onhand")))
+    """Keys where repairing against the raw and the accepted previous value differ.
+
+    Both repairs come from one gathering of each series, so the readings are
+    cleaned and shuffled once.
+    """
+    usable = R.usable_readings(tables.stock_readings(spark, folder))
+    both = repair_both_ways(daily_readings(usable), S.YEAR_SERIES_KEY)
+    differ = both.filter(~F.col("raw").eqNullSafe(F.col("accepted")))
+    return differ.select(*S.YEAR_HISTORY_KEY, F.col("raw").alias("raw_baseline_onhand"),
+                         F.col("accepted").alias("accepted_baseline_onhand"))
 
 
 # --- check SQL (DuckDB) -----------------------------------------------------
