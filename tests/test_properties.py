@@ -70,9 +70,11 @@ def _brute_force(values):
 def test_repairs_match_brute_force(spark, values):
     import datetime as dt
 
-    from stockwright.operators.series import repair_against_accepted, repair_jumps
+    from stockwright.operators.series import repair_against_accepted, repair_both_ways, repair_jumps
     rows = [("K", "W", 2020, dt.date(2020, 1, 1) + dt.timedelta(days=i), v) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "ItemCode string, WhsCode string, source_year int, RecordDate date, OnHand double")
     raw, accepted = _brute_force(values)
     assert [r.OnHand for r in repair_jumps(df, S.YEAR_SERIES_KEY).orderBy("RecordDate").collect()] == raw
     assert [r.OnHand for r in repair_against_accepted(df, S.YEAR_SERIES_KEY).orderBy("RecordDate").collect()] == accepted
+    both = repair_both_ways(df, S.YEAR_SERIES_KEY).orderBy("RecordDate").collect()
+    assert [r.raw for r in both] == raw and [r.accepted for r in both] == accepted
