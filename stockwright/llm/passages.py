@@ -42,6 +42,11 @@ def _packets(bucket: np.ndarray, owners: np.ndarray, hashes: np.ndarray | None,
             yield int(bucket[low]), own[starts].tobytes(), counts.tobytes(), None if hashes is None else hashes[low:high].tobytes(), places[low:high].tobytes()
 
 
+def _columns(rows) -> list[pa.Array]:
+    rows = list(rows)
+    return [pa.array([row[k] for row in rows], kind) for k, kind in enumerate((pa.int64(), *[pa.binary()] * 4))]
+
+
 def _joined(table: pa.Table, name: str, kind) -> np.ndarray:
     return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
@@ -80,7 +85,7 @@ def _repeated(texts: DataFrame, spans, buckets: int) -> DataFrame:
                 *_packets(single[0] % np.uint64(buckets), single[1], (single[0] // np.uint64(buckets)).astype(np.uint32), single[2]),
                 *_packets(owners[often].view(np.uint64) % np.uint64(buckets), owners[often], None, places[often]),
             ]
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 4))], _NAMES)
+            yield pa.RecordBatch.from_arrays(_columns(rows), _NAMES)
 
     def match(table: pa.Table) -> pa.Table:
         is_open = pc.is_valid(table.column("hashes"))
@@ -94,14 +99,18 @@ def _repeated(texts: DataFrame, spans, buckets: int) -> DataFrame:
             owners.append(np.repeat(_joined(rows, "owners", np.int64), _joined(rows, "counts", np.uint32))[kept])
             places.append(_joined(rows, "places", np.uint32)[kept])
         owners, places = np.concatenate(owners), np.concatenate(places)
+        rows = _packets(owners.view(np.uint64) % np.uint64(buckets), owners, None, places)
+        return pa.Table.from_arrays(_columns(rows), _NAMES)
+
+    def gather(table: pa.Table) -> pa.Table:
+        owners = np.repeat(_joined(table, "owners", np.int64), _joined(table, "counts", np.uint32))
         order = np.argsort(owners, kind="stable")
-        owners, places = owners[order], places[order]
-        starts = np.flatnonzero(np.concatenate([[True], owners[1:] != owners[:-1]])) if len(owners) else np.zeros(0, int)
-        found = [x.tobytes() for x in np.split(places, starts[1:])] if len(starts) else []
-        return pa.table({"row": owners[starts], "places": pa.array(found, pa.binary())})
+        owners, places = owners[order], _joined(table, "places", np.uint32)[order]
+        starts = np.flatnonzero(np.concatenate([[True], owners[1:] != owners[:-1]]))
+        return pa.table({"row": owners[starts], "places": pa.array([x.tobytes() for x in np.split(places, starts[1:])], pa.binary())})
 
-    found = texts.mapInArrow(deal, _ROW).groupBy("bucket").applyInArrow(match, "row long, places binary")
-    return found.groupBy("row").agg(F.collect_list("places").alias("places"))
+    found = texts.mapInArrow(deal, _ROW).groupBy("bucket").applyInArrow(match, _ROW)
+    return found.groupBy("bucket").applyInArrow(gather, "row long, places binary")
 
 
 def _anchors(window: int):
@@ -122,7 +131,7 @@ def _anchors(window: int):
 
 def _places(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The places found in each text, with the number of the text."""
-    found = [np.frombuffer(b"".join(x or ()), np.uint32) for x in column.to_pylist()]
+    found = [np.frombuffer(x or b"", np.uint32) for x in column.to_pylist()]
     return np.concatenate([*found, np.zeros(0, np.uint32)]).astype(np.int64), np.repeat(np.arange(len(found)), [len(x) for x in found])
 
 

@@ -114,11 +114,22 @@ def _shared_counts(docs: DataFrame, size: int, buckets: int) -> DataFrame:
         ids.append(np.frombuffer(b"".join(done.column("owners").to_pylist()), np.int64))
         weights.append(np.frombuffer(b"".join(done.column("counts").to_pylist()), np.uint32).astype(np.int64))
         ids, where = np.unique(np.concatenate(ids), return_inverse=True)
-        return pa.table({"set_id": ids, "shared": np.bincount(where, np.concatenate(weights), len(ids)).astype(np.int64)})
+        shared = np.bincount(where, np.concatenate(weights), len(ids)).astype(np.uint32)
+        home = ids.view(np.uint64) % np.uint64(buckets)
+        order = np.argsort(home, kind="stable")
+        ids, shared, home = ids[order], shared[order], home[order]
+        starts = np.flatnonzero(np.concatenate([[True], home[1:] != home[:-1]])) if len(home) else np.zeros(0, int)
+        parts = [[x.tobytes() for x in np.split(column, starts[1:])][: len(starts)] for column in (ids, shared)]
+        return pa.table({"bucket": home[starts].astype(np.int64), "owners": pa.array(parts[0], pa.binary()), "counts": pa.array(parts[1], pa.binary())})
+
+    def total(table: pa.Table) -> pa.Table:
+        owners, counts = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (("owners", np.int64), ("counts", np.uint32)))
+        ids, where = np.unique(owners, return_inverse=True)
+        return pa.table({"set_id": ids, "shared": np.bincount(where, counts, len(ids)).astype(np.int64)})
 
     packets = docs.select("doc_id", "text").mapInArrow(deal, _PACKET)
-    counted = packets.groupBy("bucket").applyInArrow(count, "set_id long, shared long")
-    return counted.groupBy("set_id").agg(F.sum("shared").alias("shared"))
+    counted = packets.groupBy("bucket").applyInArrow(count, "bucket long, owners binary, counts binary")
+    return counted.groupBy("bucket").applyInArrow(total, "set_id long, shared long")
 
 
 def _keys(sets: DataFrame, buckets: int) -> DataFrame:
