@@ -43,7 +43,7 @@ def _association(places: np.ndarray, first: np.ndarray, positive: np.ndarray) ->
     owner = np.repeat(np.arange(len(positive)), np.diff(first))
     every = np.bincount(places, minlength=PLACES)
     hits = np.bincount(places[positive[owner]], minlength=PLACES)
-    rate = positive.mean()
+    rate = positive.mean() if len(positive) else 0.0
     return (hits - every * rate) / np.sqrt(np.maximum(every * rate * (1 - rate), 1.0))
 
 
