@@ -14,7 +14,7 @@ MONTH_NAMES = ["january", "february", "march", "april", "may", "june",
                "july", "august", "september", "october", "november", "december"]
 
 # Four-digit year, month word, one- or two-digit day, separated by '-', nothing else.
-MONTH_NAME_DATE = r"^[0-9]{4}-[A-Za-z]+-[0-9]{1,2}$"
+MONTH_NAME_DATE = r"^[0-9]{4}-[A-Za-z]+-[0-9]{1,2}\z"
 
 
 def parse_month_name_date(c) -> Column:

@@ -10,7 +10,7 @@ from stockwright.functions.util import as_col
 # A quantity counts as a number only in plain decimal or exponent notation:
 # optional sign, digits, optional fraction, optional exponent, nothing else.
 # Spark's own cast would also accept '5d', 'NaN' or 'Infinity'.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Every Unicode White_Space character: tab to carriage return, next line
 # (U+0085) and the separator categories (spaces, no-break spaces, line and
@@ -39,9 +39,13 @@ def is_plain_number(c) -> Column:
 
 
 def to_number(c) -> Column:
-    """Text to double when plain decimal or exponent notation, else null."""
+    """Text to double when plain decimal or exponent notation, else null.
+
+    A number too large for a double is null too, and every zero is 0.0, not -0.0.
+    """
     c = as_col(c)
-    return F.when(is_plain_number(c), c.try_cast("double"))
+    number = c.try_cast("double")
+    return F.when(is_plain_number(c) & (F.abs(number) < F.lit(float("inf"))), number + F.lit(0.0))
 
 
 def code_key(c) -> Column:

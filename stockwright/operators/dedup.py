@@ -31,10 +31,9 @@ def top_row_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "OnHand
     """
     rest = [c for c in (columns if columns is not None else df.columns)
             if c not in keys and c != order_col]
-    order = F.col(order_col) if descending else -F.col(order_col)
-    best = F.struct(F.col(order_col).isNotNull().alias("__present"), order.alias("__order"),
-                    F.col(order_col).alias(order_col), *[F.col(c) for c in rest])
-    picked = df.groupBy(*keys).agg(F.max(best).alias("__best"))
+    present = F.col(order_col).isNotNull() if descending else F.col(order_col).isNull()
+    best = F.struct(present.alias("__present"), F.col(order_col).alias(order_col), *[F.col(c) for c in rest])
+    picked = df.groupBy(*keys).agg((F.max if descending else F.min)(best).alias("__best"))
     out = [c for c in (columns if columns is not None else df.columns) if c not in keys]
     return picked.select(*keys, *[F.col("__best").getField(c).alias(c) for c in out])
 

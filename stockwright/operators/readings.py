@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions import parse_month_name_date, strip_spaces, to_number, warehouse_code
-from stockwright.functions.text import is_plain_number
 
 MISSING = "missing"
 INVALID = "invalid"
@@ -45,7 +44,7 @@ def reject_reason(item: Column, whs: Column, qty_text: Column, date_text: Column
         missing = missing | qty_text.isNull()
     reason = F.when(missing, F.lit(MISSING)).when(qty_text.isin(*invalid_markers), F.lit(INVALID))
     if not keep_unreadable:
-        reason = reason.when(~is_plain_number(qty_text), F.lit(NOT_NUMERIC))
+        reason = reason.when(to_number(qty_text).isNull(), F.lit(NOT_NUMERIC))
     if not keep_zero:
         reason = reason.when(to_number(qty_text) == 0.0, F.lit(ZERO))
     return reason
@@ -105,12 +104,12 @@ def usable_readings(readings: DataFrame, keep_zero: bool = False, keep_unreadabl
     })
 
 
-def rejected_readings(readings: DataFrame, invalid_markers: Sequence[str] = INVALID_MARKERS
-                      ) -> DataFrame:
-    """Every raw reading the cleaning drops, fields as read, with its reason."""
+def rejected_readings(readings: DataFrame, invalid_markers: Sequence[str] = INVALID_MARKERS,
+                      also: Sequence[str] = ()) -> DataFrame:
+    """Every raw reading the cleaning drops, fields as read, with its reason and ``also`` columns."""
     tagged = tag_readings(readings, invalid_markers=invalid_markers)
     return (tagged.filter(F.col("reason").isNotNull())
-            .select("source", "line_no", "ItemCode", "WhsCode", "OnHand", "RecordDate", "reason"))
+            .select("source", "line_no", "ItemCode", "WhsCode", "OnHand", "RecordDate", "reason", *also))
 
 
 def invalid_readings(readings: DataFrame, invalid_markers: Sequence[str] = INVALID_MARKERS

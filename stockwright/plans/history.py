@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stockwright import schema as S
 from stockwright import tables
-from stockwright.operators.dedup import top_row_per_key
+from stockwright.operators.dedup import largest_per_key, top_row_per_key
 from stockwright.operators.joins import rows_without_key
 from stockwright.operators.series import series_window
 from stockwright.sqlparts import history_base_sql, merged_history_sql
@@ -32,9 +32,12 @@ def merge_yearly(history: DataFrame) -> DataFrame:
 
 
 def history_base(history: DataFrame) -> DataFrame:
-    """Merged history rows that have both a date and a quantity."""
-    merged = merge_yearly(history)
-    return merged.filter(F.col("RecordDate").isNotNull() & F.col("OnHand").isNotNull())
+    """The merged quantity of each item, warehouse and day that has one.
+
+    The same values as :func:`merge_yearly`, from four columns and without whole rows.
+    """
+    known = history.filter(F.col("RecordDate").isNotNull() & F.col("OnHand").isNotNull())
+    return largest_per_key(known, S.HISTORY_KEY, "OnHand")
 
 
 def _base(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,6 +67,27 @@ def available_stock(spark: SparkSession, folder: str) -> DataFrame:
                         (F.col("OnHand") - F.col("IsCommited") + F.col("OnOrder")).alias("available"))
 
 
+def replenishment_orders(spark: SparkSession, folder: str, lead_days: int = 120) -> DataFrame:
+    """How much of each item to order now so that stock lasts through the lead time.
+
+    An item's daily use is how much its stock fell between captures, over the days
+    between its first and last capture, summed over its warehouses. Where rows of
+    one capture day tie for the largest stock, the smallest available amount counts.
+    """
+    typed = capture_defaults(tables.stock_levels(spark, folder)).filter(F.col("OnHand").isNotNull())
+    free = -(F.col("OnHand") - F.col("IsCommited") + F.col("OnOrder"))
+    daily = typed.groupBy(strip_spaces(F.col("ItemCode")).alias("ItemCode"), "WhsCode",
+                          F.to_date("captured_at").alias("day")).agg(F.max(F.struct("OnHand", free.alias("free"))).alias("top"))
+    in_order = Window.partitionBy("ItemCode", "WhsCode").orderBy("day")
+    falls = F.greatest(F.lag("top.OnHand").over(in_order) - F.col("top.OnHand"), F.lit(0.0))
+    span = F.date_diff(F.max("day"), F.min("day"))
+    series = daily.withColumn("fall", falls).groupBy("ItemCode", "WhsCode").agg(
+        (-F.max_by("top.free", "day")).alias("available"),
+        F.when(span > 0, F.sum("fall") / span).otherwise(0.0).alias("use"))
+    items = series.groupBy("ItemCode").agg(F.sum("available").alias("available"), F.sum("use").alias("daily_use"))
+    return items.withColumn("order_qty", F.greatest(lead_days * F.col("daily_use") - F.col("available"), F.lit(0.0)))
+
+
 def stock_valuation_by_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Value of the stock held in each warehouse on each capture day, at average price."""
     daily = daily_levels(tables.stock_levels(spark, folder)).filter(F.col("OnHand").isNotNull())
@@ -162,14 +183,17 @@ SELECT ItemCode, WhsCode, OnHand, coalesce(IsCommited, 0.0) AS IsCommited,
        coalesce(ValidFor, 'Y') AS ValidFor, captured_at
 FROM ({COERCE_LEVEL_MEASURES_SQL}) c"""
 
+_TYPED_LEVELS = f"""
+SELECT replace(ItemCode, ' ', '') AS ItemCode, WhsCode, OnHand, IsCommited, OnOrder,
+       AvgPrice, ValidFor, captured_at, CAST(captured_at AS DATE) AS capture_day
+FROM ({FILL_LEVEL_DEFAULTS_SQL}) f"""
+
 _DAILY_LEVELS = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY ItemCode, WhsCode, capture_day
             ORDER BY OnHand DESC NULLS LAST, IsCommited DESC, OnOrder DESC, AvgPrice DESC,
                      ValidFor DESC, captured_at DESC) AS rn
-  FROM (SELECT replace(ItemCode, ' ', '') AS ItemCode, WhsCode, OnHand, IsCommited, OnOrder,
-               AvgPrice, ValidFor, captured_at, CAST(captured_at AS DATE) AS capture_day
-        FROM ({FILL_LEVEL_DEFAULTS_SQL}) f) x) r WHERE rn = 1"""
+  FROM ({_TYPED_LEVELS}) x) r WHERE rn = 1"""
 
 LATEST_LEVELS_SQL = f"""
 SELECT ItemCode, WhsCode, OnHand, IsCommited, OnOrder, AvgPrice, ValidFor, captured_at FROM (
@@ -184,6 +208,19 @@ SELECT ItemCode, WhsCode, capture_day, OnHand, IsCommited, OnOrder,
        OnHand - IsCommited + OnOrder AS available
 FROM ({_DAILY_LEVELS}) d WHERE OnHand IS NOT NULL"""
 
+REPLENISHMENT_ORDERS_SQL = f"""
+WITH l AS ({_TYPED_LEVELS}),
+d AS (SELECT ItemCode, WhsCode, capture_day AS day, max(OnHand) AS stock,
+             min(OnHand - IsCommited + OnOrder) FILTER (WHERE OnHand = top) AS free
+      FROM (SELECT *, max(OnHand) OVER (PARTITION BY ItemCode, WhsCode, capture_day) AS top FROM l
+            WHERE OnHand IS NOT NULL) GROUP BY ALL),
+f AS (SELECT *, greatest(lag(stock) OVER (PARTITION BY ItemCode, WhsCode ORDER BY day) - stock, 0) AS fall FROM d),
+s AS (SELECT ItemCode, WhsCode, arg_max(free, day) AS free,
+             CASE WHEN max(day) > min(day) THEN sum(fall) / (max(day) - min(day)) ELSE 0 END AS use
+      FROM f GROUP BY ALL)
+SELECT ItemCode, sum(free) AS available, sum(use) AS daily_use,
+       greatest(120 * sum(use) - sum(free), 0) AS order_qty FROM s GROUP BY ALL"""
+
 STOCK_VALUATION_BY_WAREHOUSE_SQL = f"""
 SELECT WhsCode, capture_day, sum(OnHand * AvgPrice) AS stock_value, count(*) AS n_items
 FROM ({_DAILY_LEVELS}) d WHERE OnHand IS NOT NULL GROUP BY ALL"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright import schema as S
@@ -18,6 +18,7 @@ from stockwright.operators import quality as Q
 from stockwright.operators import sheets as SH
 from stockwright.operators.readings import rejected_readings
 from stockwright.plans.history import merge_yearly
+from stockwright.plans.levels import rows_without_key_in, snapshot_rows
 from stockwright.plans.readings import STANDARD, CleaningOptions, clean_readings
 from stockwright.plans.workbooks import CLEAN_YEAR_WORKBOOKS_SQL, clean_workbooks
 from stockwright.session import work_folder
@@ -35,10 +36,13 @@ def run_clean_stock_readings(readings: DataFrame, output_path: str,
 
 def run_clean_with_quarantine(readings: DataFrame, history_path: str, quarantine_path: str,
                               options: CleaningOptions = STANDARD) -> tuple[dict[int, int], int]:
-    """Clean log readings and keep every dropped reading, with its reason, alongside."""
-    rejected = rejected_readings(readings)
-    write_parquet(rejected, quarantine_path)
-    n_rejected = readings.sparkSession.read.parquet(quarantine_path).count()
+    """Clean log readings and keep every dropped reading, with its reason, alongside.
+
+    Both outputs replace the years present in ``readings`` and leave others alone.
+    """
+    years = [r[0] for r in readings.select("source_year").distinct().collect()]
+    n_rejected = sum(write_by_year(rejected_readings(readings, also=["source_year"]),
+                                   quarantine_path, years).values())
     log.info("quarantined %d readings to %s", n_rejected, quarantine_path)
     return write_by_year(clean_readings(readings, options), history_path), n_rejected
 
@@ -93,6 +97,21 @@ def run_merge_history(spark: SparkSession, yearly_path: str, output_path: str) -
     return n
 
 
+def run_append_daily_snapshot(levels: DataFrame, history_path: str) -> int:
+    """Append captured levels to a history dataset, but for keys that it holds; returns the rows added.
+
+    A second run on the same capture adds nothing.
+    """
+    spark = levels.sparkSession
+    history = read_parquet(spark, history_path, S.HISTORY)
+    fresh = snapshot_rows(levels)
+    if history is not None:
+        fresh = rows_without_key_in(fresh, history)
+    written = Observation("appended")
+    fresh.observe(written, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(history_path)
+    return written.get["n"]
+
+
 @dataclass
 class HistoryReport:
     metrics: DataFrame
@@ -133,10 +152,17 @@ def run_publish_history(spark: SparkSession, history_path: str, url: str, table:
 PROGRESS = "_progress"
 
 
-def finished_years(spark: SparkSession, output_path: str) -> set[int]:
-    """Years whose output was committed by an earlier run."""
+def current_run(spark: SparkSession, output_path: str) -> tuple[int, set[int]]:
+    """The number of the run to go on with, and the years it has committed.
+
+    A run that recorded its end (a row without a year) is over; the next one
+    starts afresh, so corrected workbooks are cleaned again.
+    """
     done = read_parquet(spark, f"{output_path.rstrip('/')}/{PROGRESS}")
-    return set() if done is None else {r["year"] for r in done.select("year").collect()}
+    recorded = [] if done is None else done.select("run", "year").collect()
+    run = max((r["run"] for r in recorded), default=0)
+    years = {r["year"] for r in recorded if r["run"] == run}
+    return (run + 1, set()) if None in years else (run, years)
 
 
 def run_clean_years_resumable(sheet: DataFrame, output_path: str,
@@ -148,14 +174,19 @@ def run_clean_years_resumable(sheet: DataFrame, output_path: str,
     so a stopped run never leaves a partly written year visible. A finished
     year is recorded in a progress table next to the output (not a partition
     of it); a restart skips recorded years and resumes at the first unfinished
-    one. ``stop_after`` ends the run after that many years (for drills).
+    one. Once all years are done, the next run cleans them again. ``stop_after`` ends the run after that many years (for drills).
     Returns the years written by this run.
     """
     spark = sheet.sparkSession
     history_path = f"{output_path.rstrip('/')}/history"
     years = sorted(r[0] for r in sheet.select("source_year").distinct().collect())
-    done = finished_years(spark, output_path)
+    run, done = current_run(spark, output_path)
     written: list[int] = []
+
+    def record(year: int | None, n: int) -> None:
+        row = spark.createDataFrame([(run, year, n)], "run long, year int, rows long")
+        row.write.mode("append").parquet(f"{output_path.rstrip('/')}/{PROGRESS}")
+
     for year in years:
         if year in done:
             continue
@@ -164,9 +195,10 @@ def run_clean_years_resumable(sheet: DataFrame, output_path: str,
             break
         counts = write_by_year(clean_workbooks(sheet.filter(F.col("source_year") == year), options),
                                history_path, [year])
-        progress = spark.createDataFrame([(year, counts.get(year, 0))], "year int, rows long")
-        progress.write.mode("append").parquet(f"{output_path.rstrip('/')}/{PROGRESS}")
+        record(year, counts.get(year, 0))
         written.append(year)
+    else:
+        record(None, 0)
     return written
 
 

@@ -51,6 +51,14 @@ def late_readings_report(spark: SparkSession, folder: str) -> DataFrame:
         "source", "line_no", "ItemCode", "WhsCode", "RecordDate", "captured_at", "days_late")
 
 
+def first_logged_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The reading logged first for each item, warehouse and day: stock as first reported."""
+    usable = R.usable_readings(tables.stock_readings(spark, folder)).filter(F.col("RecordDate").isNotNull())
+    first = F.min(F.struct("captured_at", "source", "line_no", "OnHand")).alias("first")
+    return usable.groupBy(*S.HISTORY_KEY).agg(first).select(
+        *S.HISTORY_KEY, "first.OnHand", "first.captured_at", "first.source", "first.line_no")
+
+
 def duplicate_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Keys logged more than once with different quantities, and when they were captured."""
     usable = R.usable_readings(tables.stock_readings(spark, folder))
@@ -189,6 +197,11 @@ _TAGGED = tagged_readings_sql()
 _USABLE = f"""SELECT source, source_year, line_no, captured_at, item AS ItemCode, whs AS WhsCode,
        quantity AS OnHand, record_day AS RecordDate FROM ({_TAGGED}) t WHERE reason IS NULL"""
 
+FIRST_LOGGED_READINGS_SQL = f"""
+SELECT ItemCode, WhsCode, RecordDate, OnHand, captured_at, source, line_no FROM ({_USABLE}) u
+WHERE RecordDate IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY ItemCode, WhsCode, RecordDate ORDER BY captured_at, source, line_no) = 1"""
+
 QUARANTINE_REJECTED_READINGS_SQL = f"""
 SELECT source, line_no, raw_item AS ItemCode, raw_whs AS WhsCode, raw_onhand AS OnHand,
        raw_date AS RecordDate, reason

@@ -43,6 +43,13 @@ class CleaningOptions:
     across_years: bool = False       # one series per item and warehouse over all years
     baseline: str = "raw"            # "raw" previous value or last "accepted" value
 
+    def __post_init__(self) -> None:
+        if self.baseline not in ("raw", "accepted"):
+            raise ValueError(f"baseline must be 'raw' or 'accepted', not {self.baseline!r}")
+        if self.fill_missing and (self.keep_invalid or self.baseline == "accepted"):
+            raise ValueError("fill_missing takes values from raw neighbours: it can't be combined "
+                             "with keep_invalid or baseline='accepted'")
+
 
 STANDARD = CleaningOptions()
 

@@ -1,33 +1,30 @@
 """Running daily stock totals per warehouse from the log stream.
 
-State is kept per (warehouse, day): the largest quantity of each item that
-day. A reading more than ``max_days_late`` days after its day is ignored, so
-once the event-time watermark (on the capture time) passes that limit the
-day's state can never change again and is dropped.
+The largest quantity of each item, warehouse and day is kept in a table stored by
+month, next to the totals. A batch merges its readings into the months it
+touches and sums those days again, so a file may land in any order, and a replay
+changes nothing. A reading counts when it was logged at most ``max_days_late``
+days after its day. A day's items leave the table once the newest log is past
+that limit by ``landing_days``; what lands later than that is reported and left out.
 """
 
 from __future__ import annotations
 
-import sys
+import logging
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, DateType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
+from stockwright import schema as S
+from stockwright.operators.dedup import largest_per_key
 from stockwright.operators.readings import usable_readings
+from stockwright.session import ensure_checkpoint_dir
 from stockwright.streaming.tables import read_partitions, replace_partitions
 
-from pyspark import cloudpickle
-
-# Executors need not have this package installed: functions here are shipped by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+log = logging.getLogger(__name__)
 
-DAY_MS = 86_400_000
 MONTH = "month"
 TOTALS = StructType([
     StructField("WhsCode", StringType()),
@@ -36,15 +33,12 @@ TOTALS = StructType([
     StructField("n_items", LongType()),
     StructField(MONTH, DateType()),
 ])
-OUTPUT = StructType([
+ITEMS = StructType([
+    StructField("ItemCode", StringType()),
     StructField("WhsCode", StringType()),
     StructField("RecordDate", DateType()),
-    StructField("total_onhand", DoubleType()),
-    StructField("n_items", LongType()),
-])
-STATE = StructType([
-    StructField("items", ArrayType(StringType())),
-    StructField("quantities", ArrayType(DoubleType())),
+    StructField("OnHand", DoubleType()),
+    StructField(MONTH, DateType()),
 ])
 
 
@@ -58,63 +52,54 @@ def accepted_readings(readings: DataFrame, max_days_late: int = 60) -> DataFrame
 
 def daily_warehouse_totals(readings: DataFrame, max_days_late: int = 60) -> DataFrame:
     """Batch form: per (warehouse, day) the sum over items of each item's largest quantity."""
-    per_item = accepted_readings(readings, max_days_late).groupBy(
-        "WhsCode", "RecordDate", "ItemCode").agg(F.max("OnHand").alias("OnHand"))
-    return per_item.groupBy("WhsCode", "RecordDate").agg(
-        F.sum("OnHand").alias("total_onhand"), F.count(F.lit(1)).alias("n_items"))
+    return day_totals(largest_per_key(accepted_readings(readings, max_days_late), S.HISTORY_KEY))
 
 
-def _fold_day(max_days_late: int):
-    def fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        whs, day = key
-        best: dict[str, float] = dict(zip(*state.get)) if state.exists else {}
-        for pdf in batches:
-            for item, qty in zip(pdf["ItemCode"].tolist(), pdf["OnHand"].tolist()):
-                if item not in best or qty > best[item]:
-                    best[item] = qty
-        state.update((list(best), list(best.values())))
-        day_ms = int(pd.Timestamp(day).value // 1_000_000)
-        expiry = day_ms + (max_days_late + 1) * DAY_MS
-        state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame({"WhsCode": [whs], "RecordDate": [day],
-                            "total_onhand": [float(sum(best.values()))], "n_items": [len(best)]})
-    return fold
+def day_totals(items: DataFrame) -> DataFrame:
+    return items.groupBy("WhsCode", "RecordDate").agg(
+        F.sum("OnHand").alias("total_onhand"), F.count(F.lit(1)).alias("n_items"))
 
 
 def stream_daily_warehouse_totals(readings: DataFrame, table_path: str, checkpoint_path: str,
-                                  max_days_late: int = 60, trigger: dict | None = None
-                                  ) -> StreamingQuery:
-    """Keep per-warehouse daily totals current; each day's state lives until it is final."""
-    accepted = (accepted_readings(readings, max_days_late)
-                .withColumn("event_time", F.col("captured_at").cast("timestamp"))
-                .withWatermark("event_time", "1 day"))
-    updates = accepted.groupBy("WhsCode", "RecordDate").applyInPandasWithState(
-        _fold_day(max_days_late), OUTPUT, STATE, "update", GroupStateTimeout.EventTimeTimeout)
+                                  max_days_late: int = 60, landing_days: int = 60,
+                                  trigger: dict | None = None) -> StreamingQuery:
+    """Keep per-warehouse daily totals current; each day's items live until it is final."""
+    items_path, totals_path = f"{table_path.rstrip('/')}/items", f"{table_path.rstrip('/')}/totals"
+    day = ["WhsCode", "RecordDate"]
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        # The table is stored by month, so a batch rewrites a few folders even
-        # when its readings touch many days.
-        # The batch is used twice; keep it so the state step runs once per batch.
         spark = batch.sparkSession
-        fresh = batch.withColumn(MONTH, F.trunc("RecordDate", "month")).select(
-            *[f.name for f in TOTALS.fields]).persist()
+        accepted = accepted_readings(batch, max_days_late).persist()    # used several times
         try:
+            newest = accepted.agg(F.to_date(F.max("captured_at"))).first()[0]
+            if newest is None:
+                return
+            fresh = largest_per_key(accepted, S.HISTORY_KEY).withColumn(MONTH, F.trunc("RecordDate", "month").cast("date"))
             months = [r[0] for r in fresh.select(MONTH).distinct().collect()]
-            if months:
-                current = read_partitions(spark, table_path, TOTALS, MONTH, months).join(
-                    fresh.select("WhsCode", "RecordDate"), ["WhsCode", "RecordDate"], "left_anti")
-                replace_partitions(current.unionByName(fresh), table_path, MONTH, months)
+            items = read_partitions(spark, items_path, ITEMS, MONTH, months)
+            totals = read_partitions(spark, totals_path, TOTALS, MONTH, months)
+            # A day with a total but no items is final.
+            final = totals.select(*day).join(items.select(*day).distinct(), day, "left_anti")
+            too_late = fresh.join(final, day, "left_semi").count()
+            if too_late:
+                log.warning("batch %d: left out %d items of days that are final", batch_id, too_late)
+            merged = largest_per_key(items.unionByName(fresh.join(final, day, "left_anti").select(*items.columns)),
+                                     [*S.HISTORY_KEY, MONTH])
+            ensure_checkpoint_dir(spark)
+            merged = merged.checkpoint()    # both tables it is read from are replaced below
+            kept = totals.join(final, day, "left_semi")
+            sums = day_totals(merged).withColumn(MONTH, F.trunc("RecordDate", "month").cast("date"))
+            # Totals first: a replay after a stop in between finds the items as they were.
+            replace_partitions(kept.unionByName(sums), totals_path, MONTH, months)
+            live = F.date_add("RecordDate", max_days_late + landing_days) >= F.lit(newest)
+            replace_partitions(merged.filter(live).select(*items.columns), items_path, MONTH, months)
         finally:
-            fresh.unpersist()
+            accepted.unpersist()
 
-    writer = (updates.writeStream.outputMode("update").foreachBatch(run_batch)
-              .option("checkpointLocation", checkpoint_path))
+    writer = readings.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint_path)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def totals_table(spark: SparkSession, table_path: str) -> DataFrame:
-    totals = spark.read.schema(TOTALS).parquet(table_path)
+    totals = spark.read.schema(TOTALS).parquet(f"{table_path.rstrip('/')}/totals")
     return totals.select("WhsCode", "RecordDate", "total_onhand", "n_items")
