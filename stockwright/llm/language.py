@@ -22,6 +22,8 @@ WIDTHS = (2, 3, 4)
 FILTERS = 8
 #: Documents for each language, and windows for each document, to learn from.
 SAMPLE, SAMPLE_WINDOWS = 1500, 4
+#: Languages that are learned at most: those with the most documents.
+LANGUAGES = 256
 UNDETERMINED = "und"
 
 
@@ -126,7 +128,7 @@ def _score(network: ByteNetwork):
 def _train(docs: DataFrame) -> ByteNetwork | None:
     """Learn from windows at places drawn from the labelled documents that are not held out."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
-    counts = known.groupBy("lang").count()
+    counts = F.broadcast(known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES))
     share = F.col("count") * F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < SAMPLE * (1 << 20)
     places = [
         F.substring("text", F.pmod(F.xxhash64("doc_id", F.lit(k)), F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1).cast("int") + 1, F.lit(WINDOW))
