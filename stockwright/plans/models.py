@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from stockwright import schema as S
 from stockwright import tables
 from stockwright.functions import strip_spaces
+from stockwright.operators.dedup import largest_per_key
 from stockwright.plans.history import history_base, with_movements
 from stockwright.plans.levels import capture_defaults
 from stockwright.plans.readings import outlier_report
@@ -29,10 +30,15 @@ def _day_number(c: str = "RecordDate") -> Column:
     return F.date_diff(F.col(c), F.lit("1970-01-01").cast("date"))
 
 
-def _trailing(days: int) -> Window:
-    """Rows of the same series dated within the last ``days`` days, this one included."""
-    return (Window.partitionBy(*S.SERIES_KEY).orderBy(DAY)
-            .rangeBetween(-(days - 1), Window.currentRow))
+def _of_last_days(value: Column, days: int) -> Column:
+    """Sum over the last ``days`` days of the series, this one included.
+
+    It is the difference of two running totals, so a long span costs no more than a short one.
+    """
+    series = Window.partitionBy(*S.SERIES_KEY).orderBy(DAY)
+    until_now = F.sum(value).over(series.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    before = F.sum(value).over(series.rangeBetween(Window.unboundedPreceding, -days))
+    return F.greatest(until_now - F.coalesce(before, F.lit(0.0)), F.lit(0.0))
 
 
 # --- outflow forecast ---------------------------------------------------------
@@ -91,15 +97,23 @@ def series_features(base: DataFrame) -> DataFrame:
     inflow = F.coalesce(F.col("inflow"), F.lit(0.0))
     feats = moved.withColumns({
         "onhand": F.col("OnHand"),
-        "rate_30": F.sum(out).over(_trailing(30)) / 30.0,
-        "rate_90": F.sum(out).over(_trailing(90)) / 90.0,
-        "rate_365": F.sum(out).over(_trailing(365)) / 365.0,
-        "inflow_90": F.sum(inflow).over(_trailing(90)) / 90.0,
-        "restocks_365": F.count_if(inflow > 0).over(_trailing(365)).cast("double"),
+        "rate_30": _of_last_days(out, 30) / 30.0,
+        "rate_90": _of_last_days(out, 90) / 90.0,
+        "rate_365": _of_last_days(out, 365) / 365.0,
+        "inflow_90": _of_last_days(inflow, 90) / 90.0,
+        "restocks_365": _of_last_days((inflow > 0).cast("double"), 365),
     })
-    cover = F.least(F.coalesce(F.try_divide(F.col("onhand"), F.col("rate_90")), F.lit(3650.0)),
-                    F.lit(3650.0))
-    return feats.withColumn("cover_90", cover)
+    return feats.withColumn("cover_90", _cover_feature())
+
+
+def _days_of_cover() -> Column:
+    """Days until the stock is used up at the rate of the last 90 days; null without use."""
+    return F.try_divide(F.col("onhand"), F.col("rate_90"))
+
+
+def _cover_feature() -> Column:
+    """Days of cover as the model sees them: ten years stand for more, and for no use at all."""
+    return F.least(F.coalesce(_days_of_cover(), F.lit(3650.0)), F.lit(3650.0))
 
 
 def labelled_snapshots(base: DataFrame, lead_time_days: int = 120,
@@ -155,29 +169,40 @@ def train_stockout_model(snapshots: DataFrame) -> StockoutModel:
 
 
 def current_features(base: DataFrame, levels: DataFrame) -> DataFrame:
-    """Features of each series today: the latest captured level with its recent use."""
-    latest = (series_features(base).withColumn(
-        "rn", F.row_number().over(Window.partitionBy(*S.SERIES_KEY).orderBy(F.col(DAY).desc())))
-              .filter(F.col("rn") == 1).drop("rn"))
+    """Features of each captured item and warehouse today, one row for each.
+
+    The daily captures continue the series of the history, so a pair that the
+    history lacks is judged by its captures. Stock on hand is the latest
+    captured quantity. Where no capture has one, it is the latest of the
+    history; without any, all features are null.
+    """
     typed = capture_defaults(levels).withColumn("ItemCode", strip_spaces(F.col("ItemCode")))
-    now = typed.filter(F.col("OnHand").isNotNull()).groupBy(*S.SERIES_KEY).agg(
-        F.max(F.struct("captured_at", "OnHand")).getField("OnHand").alias("level_onhand"))
-    joined = latest.join(now, S.SERIES_KEY, "left")
-    current = joined.withColumn("onhand", F.coalesce(F.col("level_onhand"), F.col("onhand")))
-    cover = F.least(F.coalesce(F.try_divide(F.col("onhand"), F.col("rate_90")), F.lit(3650.0)),
-                    F.lit(3650.0))
-    return current.withColumn("cover_90", cover)
+    pairs = typed.groupBy(*S.SERIES_KEY).agg(
+        F.max_by("OnHand", F.when(F.col("OnHand").isNotNull(), F.col("captured_at"))).alias("captured"))
+    known = typed.filter(F.col("OnHand").isNotNull() & F.col("captured_at").isNotNull())
+    days = known.select(*S.SERIES_KEY, F.to_date("captured_at").alias("RecordDate"), "OnHand")
+    series = largest_per_key(base.select(*days.columns).unionByName(days), S.HISTORY_KEY)
+    recent = series_features(series).groupBy(*S.SERIES_KEY).agg(
+        F.max_by(F.struct(*FEATURES), DAY).alias("recent"))
+    same = [pairs[k].eqNullSafe(recent[k]) for k in S.SERIES_KEY]
+    current = pairs.join(recent, same, "left").select(*[pairs[k] for k in S.SERIES_KEY], "captured", "recent.*")
+    current = current.withColumn("onhand", F.coalesce("captured", "onhand"))
+    return current.withColumn("cover_90", F.when(F.col("onhand").isNotNull(), _cover_feature()))
 
 
 def stockout_risk_model(spark: SparkSession, folder: str, lead_time_days: int = 120,
                         stockout_level: float = 5.0) -> DataFrame:
-    """Risk that each item runs out in each warehouse within the sea-freight lead time."""
+    """Risk that each captured item runs out in its warehouse within the sea-freight lead time.
+
+    ``days_of_cover`` is null without outflow in the last 90 days; an item whose
+    quantity was never readable has a null risk.
+    """
     base = history_base(tables.yearly_history(spark, folder))
     model = train_stockout_model(labelled_snapshots(base, lead_time_days, stockout_level))
     scored = current_features(base, tables.stock_levels(spark, folder))
     risk = model.risk()
     return scored.select(*S.SERIES_KEY, "onhand", F.col("rate_90").alias("avg_daily_outflow"),
-                         F.col("cover_90").alias("days_of_cover"), risk.alias("risk"),
+                         _days_of_cover().alias("days_of_cover"), risk.alias("risk"),
                          (risk >= 0.5).alias("at_risk"))
 
 

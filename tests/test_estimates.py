@@ -13,6 +13,7 @@ from stockwright.operators.readings import usable_readings
 from stockwright.plans import models as M
 from stockwright.plans import reading_reports as RR
 from stockwright.plans.history import history_base, with_movements
+from stockwright.plans.levels import latest_levels
 from stockwright.plans.readings import outlier_report
 
 
@@ -94,9 +95,29 @@ def test_stockout_model_held_out_auc(spark, sf001):
     held_out = snaps.filter(day > cut).withColumn("risk", model.risk())
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="risk").evaluate(held_out)
     assert auc > 0.75
-    scored = M.stockout_risk_model(spark, sf001)
-    assert scored.count() == base.select(*S.SERIES_KEY).distinct().count()
-    assert scored.filter((F.col("risk") < 0) | (F.col("risk") > 1)).count() == 0
+
+
+def test_stockout_model_scores_every_captured_pair(spark, sf001):
+    scored = M.stockout_risk_model(spark, sf001).collect()
+    captured = {(r.ItemCode, r.WhsCode): r.OnHand for r in latest_levels(spark, sf001).collect()}
+    assert len(scored) == len(captured) and {(r.ItemCode, r.WhsCode) for r in scored} == set(captured)
+    for r in scored:
+        want = captured[r.ItemCode, r.WhsCode]
+        assert want is None or r.onhand == want
+        assert r.onhand is None or 0 <= r.risk <= 1
+        assert (r.days_of_cover is None) == (not r.avg_daily_outflow or r.onhand is None)
+
+
+def test_trailing_sums_match_brute_force(spark, sf0001):
+    base = history_base(tables.yearly_history(spark, sf0001))
+    by_series = defaultdict(list)
+    for r in M.series_features(base).collect():
+        by_series[r.ItemCode, r.WhsCode].append(r)
+    for series in list(by_series.values())[:40]:
+        for r in series:
+            for days, got in ((30, r.rate_30), (90, r.rate_90), (365, r.rate_365)):
+                used = sum(o.outflow or 0.0 for o in series if 0 <= (r.RecordDate - o.RecordDate).days < days)
+                assert abs(got - used / days) < 1e-6
 
 
 def test_anomaly_scores_match_brute_force(spark, sf0001):
