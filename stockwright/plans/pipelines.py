@@ -11,19 +11,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from stockwright import schema as S
 from stockwright import tables
 from stockwright.operators import quality as Q
 from stockwright.operators import sheets as SH
 from stockwright.operators.readings import rejected_readings
-from stockwright.plans.history import merge_yearly
+from stockwright.plans.history import merge_yearly, upsert_year
 from stockwright.plans.levels import rows_without_key_in, snapshot_rows
 from stockwright.plans.readings import STANDARD, CleaningOptions, clean_readings
 from stockwright.plans.workbooks import CLEAN_YEAR_WORKBOOKS_SQL, clean_workbooks
 from stockwright.session import work_folder
 from stockwright.sinks import jdbc
 from stockwright.sinks.parquet import read_parquet, write_by_year, write_parquet
+from stockwright.streaming.tables import read_partitions, replace_partitions
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +84,15 @@ def run_clean_year_workbooks(sheet: DataFrame, stage_path: str, output_path: str
     return WorkbookRun(counts, unusable)
 
 
+# The consolidated history is stored by the year of RecordDate; undated rows are under 0.
+RECORD_YEAR = "record_year"
+STORED_HISTORY = StructType([*S.HISTORY.fields, StructField(RECORD_YEAR, IntegerType())])
+
+
+def _with_record_year(history: DataFrame) -> DataFrame:
+    return history.withColumn(RECORD_YEAR, F.coalesce(F.year("RecordDate"), F.lit(0)))
+
+
 def run_merge_history(spark: SparkSession, yearly_path: str, output_path: str) -> int | None:
     """Merge every yearly output into the consolidated history, replacing it.
 
@@ -91,14 +102,40 @@ def run_merge_history(spark: SparkSession, yearly_path: str, output_path: str) -
     if yearly is None or yearly.isEmpty():
         log.warning("no yearly history under %s; nothing merged", yearly_path)
         return None
-    write_parquet(S.project_history(merge_yearly(yearly)), output_path)
+    merged = _with_record_year(S.project_history(merge_yearly(yearly)))
+    merged.write.partitionBy(RECORD_YEAR).mode("overwrite").parquet(output_path)
     n = spark.read.parquet(output_path).count()
     log.info("wrote %d merged rows to %s", n, output_path)
     return n
 
 
+def run_replace_year(new_year: DataFrame, year: int, yearly_path: str, history_path: str) -> list[int]:
+    """Fold a newly cleaned year into the history that run_merge_history wrote, and store it as that year's output.
+
+    Only the record years that the old or the new version of the year has rows
+    in are read and rewritten; their numbers are returned. The history is
+    written first, so a stopped run can be repeated, and a repeated run changes
+    nothing.
+    """
+    spark = new_year.sparkSession
+    source_year = F.col("source_year") == year
+    new_year = new_year.withColumn("source_year", F.lit(year)).select(S.YEARLY_HISTORY.fieldNames())
+    yearly = read_parquet(spark, yearly_path, S.YEARLY_HISTORY)
+    if yearly is None:
+        yearly = spark.createDataFrame([], S.YEARLY_HISTORY)
+    old_year = yearly.filter(source_year)
+    both = _with_record_year(old_year.select("RecordDate").unionByName(new_year.select("RecordDate")))
+    touched = sorted(r[0] for r in both.select(RECORD_YEAR).distinct().collect())
+    others = _with_record_year(yearly.filter(~source_year)).filter(F.col(RECORD_YEAR).isin(touched))
+    stored = read_partitions(spark, history_path, STORED_HISTORY, RECORD_YEAR, touched)
+    merged = upsert_year(stored, others, new_year, old_year)
+    replace_partitions(_with_record_year(merged), history_path, RECORD_YEAR, touched)
+    write_by_year(new_year, yearly_path, [year])
+    return touched
+
+
 def run_append_daily_snapshot(levels: DataFrame, history_path: str) -> int:
-    """Append captured levels to a history dataset, but for keys that it holds; returns the rows added.
+    """Append captured levels to the consolidated history, but for keys that it holds; returns the rows added.
 
     A second run on the same capture adds nothing.
     """
@@ -108,7 +145,8 @@ def run_append_daily_snapshot(levels: DataFrame, history_path: str) -> int:
     if history is not None:
         fresh = rows_without_key_in(fresh, history)
     written = Observation("appended")
-    fresh.observe(written, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(history_path)
+    counted = _with_record_year(fresh).observe(written, F.count(F.lit(1)).alias("n"))
+    counted.write.partitionBy(RECORD_YEAR).mode("append").parquet(history_path)
     return written.get["n"]
 
 
@@ -131,7 +169,7 @@ def history_report(history: DataFrame, sample_size: int = 10) -> HistoryReport:
 def run_validate_history(spark: SparkSession, history_path: str, sample_size: int = 10
                          ) -> HistoryReport:
     """Report on a consolidated history dataset; asserts nothing and never fails on data."""
-    return history_report(spark.read.parquet(history_path), sample_size)
+    return history_report(spark.read.parquet(history_path).drop(RECORD_YEAR), sample_size)
 
 
 def run_publish_history(spark: SparkSession, history_path: str, url: str, table: str,
@@ -174,7 +212,8 @@ def run_clean_years_resumable(sheet: DataFrame, output_path: str,
     so a stopped run never leaves a partly written year visible. A finished
     year is recorded in a progress table next to the output (not a partition
     of it); a restart skips recorded years and resumes at the first unfinished
-    one. Once all years are done, the next run cleans them again. ``stop_after`` ends the run after that many years (for drills).
+    one. Once all years are done, the next run cleans them again. ``stop_after``
+    ends the run after that many years (for drills).
     Returns the years written by this run.
     """
     spark = sheet.sparkSession

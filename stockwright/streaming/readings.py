@@ -1,9 +1,10 @@
 """Streaming cleaning of the daily logs, and jump alerts kept right under late data.
 
-Late readings change the order of a series, so a batch recomputes every series
-it touches from all readings of those series. The usable readings are kept in
-a store partitioned by batch and series bucket: a replayed batch replaces only
-its own files, and the recomputation reads only the touched buckets.
+Late readings change the order of a series, so a batch recomputes the series it
+touches from all their readings. The largest quantity of each item, warehouse
+and day is kept in a store, and store and result are partitioned alike, by year
+and series bucket. A batch reads and rewrites only the partitions it has
+readings for, and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -13,56 +14,45 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from stockwright import schema as S
+from stockwright.operators.dedup import largest_per_key
 from stockwright.operators.readings import usable_readings
 from stockwright.plans.readings import STANDARD, CleaningOptions, clean_usable, outlier_rows
-from stockwright.sinks.parquet import read_parquet
-from stockwright.streaming.tables import (
-    BUCKET,
-    DEFAULT_BUCKETS,
-    bucket_of,
-    read_partitions,
-    replace_partitions,
-)
-
-BATCH = "batch_id"
+from stockwright.session import ensure_checkpoint_dir
+from stockwright.sinks.parquet import write_partitions
+from stockwright.streaming.tables import BUCKET, DEFAULT_BUCKETS, read_partitions, year_bucket
+
 USABLE = StructType([
     StructField("source_year", IntegerType()),
     StructField("ItemCode", S.HISTORY["ItemCode"].dataType),
     StructField("WhsCode", S.HISTORY["WhsCode"].dataType),
-    StructField("OnHand", S.HISTORY["OnHand"].dataType),
     StructField("RecordDate", S.HISTORY["RecordDate"].dataType),
-    StructField(BATCH, LongType()),
+    StructField("OnHand", S.HISTORY["OnHand"].dataType),
     StructField(BUCKET, IntegerType()),
 ])
 
 
-def _series_upsert(store_path: str, table_path: str, table_schema: StructType,
-                   compute: Callable[[DataFrame], DataFrame], n_buckets: int):
-    keys = S.YEAR_SERIES_KEY
+def _series_upsert(store_path: str, table_path: str, compute: Callable[[DataFrame], DataFrame],
+                   n_buckets: int):
+    bucket = year_bucket("source_year", S.SERIES_KEY, n_buckets)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        usable = usable_readings(batch).select(
-            "source_year", "ItemCode", "WhsCode", "OnHand", "RecordDate",
-            F.lit(batch_id).cast("long").alias(BATCH), bucket_of(keys, n_buckets).alias(BUCKET))
-        (usable.write.partitionBy(BATCH, BUCKET).option("partitionOverwriteMode", "dynamic")
-         .mode("overwrite").parquet(store_path))
-        store = read_parquet(spark, store_path, USABLE)
-        if store is None:
-            return
-        touched = store.filter(F.col(BATCH) == batch_id).select(*keys, BUCKET).distinct()
-        buckets = [r[BUCKET] for r in touched.select(BUCKET).distinct().collect()]
-        if not buckets:
-            return
-        readings = store.filter(F.col(BUCKET).isin(buckets)).join(
-            touched.drop(BUCKET), keys, "left_semi")
-        fresh = compute(readings).withColumn(BUCKET, bucket_of(keys, n_buckets))
-        kept = read_partitions(spark, table_path, table_schema, BUCKET, buckets).join(
-            touched.drop(BUCKET), keys, "left_anti")
-        replace_partitions(kept.unionByName(fresh), table_path, BUCKET, buckets)
+        fresh = largest_per_key(usable_readings(batch), S.YEAR_HISTORY_KEY).withColumn(BUCKET, bucket).persist()
+        try:
+            buckets = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
+            if not buckets:
+                return
+            stored = read_partitions(spark, store_path, USABLE, BUCKET, buckets)
+            merged = largest_per_key(stored.unionByName(fresh), [*S.YEAR_HISTORY_KEY, BUCKET])
+            ensure_checkpoint_dir(spark)
+            merged = merged.checkpoint()    # the store it is read from is replaced below
+            write_partitions(compute(merged).withColumn(BUCKET, bucket), table_path, BUCKET, buckets)
+            write_partitions(merged, store_path, BUCKET, buckets)
+        finally:
+            fresh.unpersist()
 
     return run_batch
 
@@ -95,7 +85,7 @@ def stream_clean_readings(readings: DataFrame, store_path: str, table_path: str,
     ``readings`` is a streaming DataFrame of raw log readings. After every
     batch the table equals the batch cleaning over all readings seen so far.
     """
-    run = _series_upsert(store_path, table_path, CLEAN_TABLE,
+    run = _series_upsert(store_path, table_path,
                          lambda usable: clean_usable(usable, options), n_buckets)
     writer = readings.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_path)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -106,7 +96,7 @@ def stream_outlier_alerts(readings: DataFrame, store_path: str, table_path: str,
                           n_buckets: int = DEFAULT_BUCKETS, trigger: dict | None = None
                           ) -> StreamingQuery:
     """Keep the table of jump alerts current; a late reading withdraws or adds alerts."""
-    run = _series_upsert(store_path, table_path, ALERT_TABLE,
+    run = _series_upsert(store_path, table_path,
                          lambda usable: outlier_rows(usable, options), n_buckets)
     writer = readings.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_path)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

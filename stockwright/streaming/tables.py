@@ -17,12 +17,13 @@ from stockwright.session import ensure_checkpoint_dir
 from stockwright.sinks.parquet import read_parquet, write_partitions
 
 BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 8
 
 
-def bucket_of(keys: Sequence[str], n_buckets: int = DEFAULT_BUCKETS) -> Column:
-    """A stable bucket number of a key, used to place a series' rows together."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int")
+def year_bucket(year: str, keys: Sequence[str], n_buckets: int = DEFAULT_BUCKETS) -> Column:
+    """A stable number for a key within its year; no two years share one."""
+    within = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets))
+    return (F.coalesce(F.col(year), F.lit(0)) * n_buckets + within).cast("int")
 
 
 def read_partitions(spark: SparkSession, path: str, schema: StructType, column: str,

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import uuid
+from pathlib import Path
 
 from helpers import readings_df, sheet_df
 from oracle import normalised
@@ -132,6 +133,24 @@ def test_upsert_equals_full_merge(spark, sf0001):
         assert rows(upsert_year(after, others, new, new)) == rows(after)
 
 
+def test_replacing_a_year_rewrites_only_its_record_years(spark, scratch_dir):
+    def year(number, *readings):
+        return spark.createDataFrame([(i, "W", q, 0.0, 0.0, 0.0, "Y", d, number) for i, q, d in readings], S.YEARLY_HISTORY)
+
+    yearly, merged = f"{scratch_dir}/yearly", f"{scratch_dir}/merged"
+    first = year(2019, ("A", 1.0, D(2019, 5, 1)), ("A", 7.0, D(2020, 1, 2)), ("B", 3.0, None))
+    old = year(2020, ("A", 9.0, D(2020, 1, 2)), ("C", 4.0, D(2020, 2, 1)), ("D", 4.0, D(2021, 1, 1)))
+    P.write_by_year(first.unionByName(old), yearly)
+    P.run_merge_history(spark, yearly, merged)
+    untouched = {str(f) for y in (0, 2019) for f in Path(merged, f"record_year={y}").glob("*.parquet")}
+    new = year(2020, ("A", 5.0, D(2020, 1, 2)), ("C", 6.0, D(2020, 2, 1)))
+    want = rows(S.project_history(merge_yearly(first.unionByName(new))))
+    for touched in ([2020, 2021], [2020]):      # the second run changes nothing
+        assert P.run_replace_year(new, 2020, yearly, merged) == touched
+        assert rows(S.project_history(spark.read.parquet(merged))) == want
+    assert len(untouched) == 2 and all(Path(f).exists() for f in untouched)
+
+
 def test_snapshot_rerun_adds_nothing(spark, sf0001):
     new_rows = append_daily_snapshot(spark, sf0001)
     assert new_rows.count() > 0

@@ -1,6 +1,7 @@
 """Streams end equal to their batch forms, across late data, replays and restarts."""
 
 import datetime as dt
+from pathlib import Path
 
 from helpers import readings_df
 from oracle import normalised
@@ -68,13 +69,27 @@ def test_stream_replay_of_a_batch_changes_nothing(spark, scratch_dir):
     root = scratch_dir
     _land(spark, LOG, f"{root}/landing")
     batch = spark.read.schema(S.STOCK_READINGS).parquet(f"{root}/landing")
-    run = SR._series_upsert(f"{root}/store", f"{root}/history", SR.CLEAN_TABLE, clean_usable, 4)
+    run = SR._series_upsert(f"{root}/store", f"{root}/history", clean_usable, 4)
     run(batch, 0)
     first = rows(SR.cleaned_history(spark, f"{root}/history"))
     run(batch, 0)
     assert rows(SR.cleaned_history(spark, f"{root}/history")) == first
 
 
+def test_stream_batch_leaves_other_years_files(spark, scratch_dir):
+    run = SR._series_upsert(f"{scratch_dir}/store", f"{scratch_dir}/history", clean_usable, 4)
+    old, new = [("K", "W", "5", "2020-Jan-01", 2020, T(0))], [("K", "W", "6", "2021-Jan-01", 2021, T(366))]
+
+    def files():
+        return {str(f) for f in Path(scratch_dir).rglob("*.parquet")}
+
+    run(readings_df(spark, old), 0)
+    before = files()
+    run(readings_df(spark, new), 1)
+    assert before and before < files()
+    assert rows(SR.cleaned_history(spark, f"{scratch_dir}/history")) == rows(clean_readings(readings_df(spark, old + new)))
+
+
 def test_stream_daily_totals_ignore_too_late(spark, scratch_dir):
     root = scratch_dir
     chunks = LOG + [[("K2", "W", "50", "2020-Jan-02", 2020, T(80))]]
