@@ -10,12 +10,12 @@ windows, weighted by their letters.
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.llm.labelled import held_out
-from stockwright.llm.words import LETTERS, slices, text_bytes
+from stockwright.llm.scoring import add_scores
+from stockwright.llm.words import LETTERS, text_bytes
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -29,7 +29,7 @@ UNDETERMINED = "und"
 
 def _symbols() -> np.ndarray:
     """128 classes of bytes: each letter, space, digit, other ASCII, and the bytes of longer characters."""
-    of = np.full(256, 28)
+    of = np.full(256, 28, np.uint8)
     of[[0x20, *range(0x09, 0x0E)]] = 0
     of[0x30:0x3A] = 27
     of[0x61:0x7B] = of[0x41:0x5B] = np.arange(1, 27)
@@ -108,13 +108,13 @@ def _score(network: ByteNetwork):
         texts = np.repeat(np.arange(len(counts)), counts)
         starts = (np.arange(len(texts)) - (np.cumsum(counts) - counts)[texts]) * WINDOW + offsets[:-1][texts]
         total = np.zeros((len(counts), len(network.labels)))
-        padded = np.concatenate([SYMBOLS[data], np.zeros(WINDOW, int)])
+        padded = np.concatenate([SYMBOLS[data], np.zeros(WINDOW, np.uint8)])
         letters = np.concatenate([LETTERS[data], np.zeros(WINDOW, bool)])
         for low in range(0, len(texts), 512):
             own, begin = texts[low : low + 512], starts[low : low + 512]
             places = begin[:, None] + np.arange(WINDOW)
             inside = places < offsets[1:][own][:, None]
-            codes = np.where(inside, padded[places], 0)
+            codes = np.where(inside, padded[places], 0).astype(int)
             pairs = codes[:, :-1] * 128 + codes[:, 1:]
             response = near[pairs[:, :-2]]
             response += far[pairs[:, 2:]]
@@ -155,22 +155,19 @@ def identify_language(docs: DataFrame) -> DataFrame:
     row has a lang. Other columns stay as they are.
     """
     network = _train(docs)
-    names = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("kept"), F.col("text").cast("string").alias("text"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
     if network is None:
-        return docs.select(*[F.col(f"`{c}`") for c in names], F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
-    def predict(batches):
-        score = _score(shared.value)
-        for part in slices(batches):
-            chances = score(*text_bytes(part.column("text")))
-            lettered = part.column("letters").to_numpy(zero_copy_only=False)
-            labels = np.where(lettered, np.array(shared.value.labels, object)[chances.argmax(1)], UNDETERMINED)
-            yield pa.RecordBatch.from_arrays([part.column("kept"), pa.array(labels, pa.string()), pa.array(np.where(lettered, chances.max(1), 0.0))], ["kept", "lang_pred", "score"])
+    def predict(texts):
+        chances = _score(shared.value)(*text_bytes(texts))
+        return [np.array(shared.value.labels, object)[chances.argmax(1)], chances.max(1)]
 
-    schema = f"kept {rows.schema['kept'].dataType.simpleString()}, lang_pred string, score double"
-    return rows.mapInArrow(predict, schema).select(*[F.col(f"kept.`{c}`") for c in names], "lang_pred", "score")
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    return add_scores(docs, predict, {"lang_pred": "string", "score": "double"}).withColumns({
+        "lang_pred": F.when(lettered, F.col("lang_pred")).otherwise(UNDETERMINED),
+        "score": F.when(lettered, F.col("score")).otherwise(0.0),
+    })
 
 
 def document_languages(spark, sf_dir: str) -> DataFrame:

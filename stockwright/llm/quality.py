@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.llm.labelled import held_out, training_sample
+from stockwright.llm.scoring import add_scores
 from stockwright.llm.words import Words, slices
 
 #: Labelled documents that are broadcast at most, dimensions of the space, and neighbours that vote.
@@ -111,21 +112,13 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column("label").cast(pa.int64()), pa.array([x.tobytes() for x in terms(part.column("text"))])], ["label", "terms"])
 
     known = sample.mapInArrow(count, "label long, terms binary").collect()
-    names = [c for c in docs.columns if c not in ("score", "predicted")]
-    kept = [F.col(f"`{c}`") for c in names]
     if not known:
-        return docs.select(*kept, F.lit(0.5).alias("score"), F.lit(1).alias("predicted"))
+        return docs.withColumns({"score": F.lit(0.5), "predicted": F.lit(1)})
     known.sort(key=lambda r: (r.label, r.terms))
     space = LatentSpace.fit(np.stack([np.frombuffer(r.terms, np.float32) for r in known]), np.array([r.label for r in known]), DIMENSIONS)
     shared = docs.sparkSession.sparkContext.broadcast(space)
-
-    def predict(batches):
-        for part in slices(batches):
-            yield pa.RecordBatch.from_arrays([part.column("kept"), pa.array(shared.value.vote(terms(part.column("text")), NEIGHBOURS))], ["kept", "score"])
-
-    rows = docs.select(F.struct(*kept).alias("kept"), F.col("text").cast("string").alias("text"))
-    scored = rows.mapInArrow(predict, f"kept {rows.schema['kept'].dataType.simpleString()}, score double")
-    return scored.select(*[F.col(f"kept.`{c}`") for c in names], "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    scored = add_scores(docs.drop("predicted"), lambda texts: [shared.value.vote(terms(texts), NEIGHBOURS)], {"score": "double"})
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def document_quality(spark, sf_dir: str) -> DataFrame:

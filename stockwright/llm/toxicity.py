@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.llm.labelled import training_sample
+from stockwright.llm.scoring import add_scores
 from stockwright.llm.words import LETTERS, Words, slices
 
 #: Labelled documents to learn from at most, places for word hashes, and words that get a weight.
@@ -122,16 +123,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     if label == "toxic" and len(grades):
         grades = _graded(places, first, grades > 0)
     shared = docs.sparkSession.sparkContext.broadcast(OrdinalModel.fit(places, first, grades))
-    names = [c for c in docs.columns if c not in ("severity", "grade", "toxic")]
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("kept"), F.col("text").cast("string").alias("text"))
 
-    def predict(batches):
-        for part in slices(batches):
-            over = shared.value.chances(*features(part.column("text")))
-            yield pa.RecordBatch.from_arrays([part.column("kept"), pa.array(over.sum(1)), pa.array((over >= 0.5).sum(1))], ["kept", "severity", "grade"])
+    def predict(texts):
+        over = shared.value.chances(*features(texts))
+        return [over.sum(1), (over >= 0.5).sum(1)]
 
-    scored = rows.mapInArrow(predict, f"kept {rows.schema['kept'].dataType.simpleString()}, severity double, grade long")
-    return scored.select(*[F.col(f"kept.`{c}`") for c in names], "severity", "grade", (F.col("grade") > 0).alias("toxic"))
+    scored = add_scores(docs.drop("toxic"), predict, {"severity": "double", "grade": "long"})
+    return scored.withColumn("toxic", F.col("grade") > 0)
 
 
 def document_toxicity(spark, sf_dir: str) -> DataFrame:

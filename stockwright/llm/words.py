@@ -53,27 +53,29 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-@lru_cache(maxsize=4)
-def _powers(multiplier: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number modulo 2^64, and of its inverse."""
+#: Powers are looked up as products of one of the first so many and one of every so many.
+STEP = 4096
+
+
+def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of a number modulo 2^64: the first 4096, and every 4096th up to size."""
     both = []
-    for base in (multiplier, pow(multiplier, -1, 1 << 64)):
-        steps = np.full(size, base, np.uint64)
+    for factor, count in ((base, STEP), (pow(base, STEP, 1 << 64), size // STEP + 1)):
+        steps = np.full(count, factor, np.uint64)
         steps[0] = 1
         both.append(np.multiply.accumulate(steps))
     return both[0], both[1]
 
 
-def _sized_powers(multiplier: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(multiplier, 1 << max(16, int(size).bit_length()))
-
-
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, multiplier: int = _WORD_MULTIPLIER) -> np.ndarray:
     """A hash of values[start:end] for each pair of positions; equal runs get equal hashes."""
-    powers, inverses = _sized_powers(multiplier, len(values) + 1)
+    near, far = _powers(multiplier, len(values))
+    products = np.multiply.outer(far, near).ravel()[: len(values)]
+    products *= values
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers[: len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+    np.cumsum(products, out=sums[1:])
+    near, far = _powers(pow(multiplier, -1, 1 << 64), len(values))
+    return mix((sums[ends] - sums[starts]) * near[starts % STEP] * far[starts // STEP] + (ends - starts).astype(np.uint64))
 
 
 @lru_cache(maxsize=2)
