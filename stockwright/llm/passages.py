@@ -57,12 +57,13 @@ def _often(sorted_values: np.ndarray) -> np.ndarray:
     return np.concatenate([same, [False]]) | np.concatenate([[False], same]) if len(sorted_values) else np.zeros(0, bool)
 
 
-def _repeated(texts: DataFrame, spans, buckets: int) -> DataFrame:
+def _repeated(texts: DataFrame, spans, buckets: int, kind: type) -> DataFrame:
     """Where the spans lie that occur at least twice: row, places.
 
-    spans(slice) gives a hash, a text number and a place for each span. Spans
-    repeated within a slice are settled there and sent on once, so that no bucket
-    gathers a common passage from every document.
+    spans(slice) gives a hash, a text number and a place for each span. kind is
+    the integer type in which hashes are compared: 32 bits save space, but let some
+    different spans agree. Spans repeated within a slice are settled there and sent
+    on once, so that no bucket gathers a common passage from every document.
     """
 
     def deal(batches):
@@ -82,7 +83,7 @@ def _repeated(texts: DataFrame, spans, buckets: int) -> DataFrame:
                 (places[~often], np.zeros(len(seen), np.int64), np.ones(len(seen), np.int64)),
             )]
             rows = [
-                *_packets(single[0] % np.uint64(buckets), single[1], (single[0] // np.uint64(buckets)).astype(np.uint32), single[2]),
+                *_packets(single[0] % np.uint64(buckets), single[1], (single[0] // np.uint64(buckets)).astype(kind), single[2]),
                 *_packets(owners[often].view(np.uint64) % np.uint64(buckets), owners[often], None, places[often]),
             ]
             yield pa.RecordBatch.from_arrays(_columns(rows), _NAMES)
@@ -90,7 +91,7 @@ def _repeated(texts: DataFrame, spans, buckets: int) -> DataFrame:
     def match(table: pa.Table) -> pa.Table:
         is_open = pc.is_valid(table.column("hashes"))
         part = table.filter(is_open)
-        hashes = _joined(part, "hashes", np.uint32)
+        hashes = _joined(part, "hashes", kind)
         order = np.argsort(hashes, kind="stable")
         often = order[_often(hashes[order])]
         done = table.filter(pc.invert(is_open))
@@ -201,8 +202,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     rows = rows.select(F.xxhash64("kept", "text").alias("row"), "kept", "text")
     volume = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     buckets = volume // 25 // BUCKET + 1  # an anchor for about 25 bytes
-    anchored = _repeated(rows.select("row", "text"), _anchors(window), buckets)
-    windows = _repeated(rows.join(anchored, "row").select("row", "text", "places"), _around(window), buckets)
+    anchored = _repeated(rows.select("row", "text"), _anchors(window), buckets, np.uint32)
+    # An anchor that agrees by chance only adds candidates; a window would take words that occur once.
+    windows = _repeated(rows.join(anchored, "row").select("row", "text", "places"), _around(window), buckets, np.uint64)
     left = rows.join(windows, "row", "left").select("kept", "text", "places")
     schema = f"kept {left.schema['kept'].dataType.simpleString()}, text string, n_words long, n_removed long"
     cut = left.mapInArrow(_cut(window, ["kept"]), schema)

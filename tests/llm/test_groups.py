@@ -5,10 +5,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from stockwright.llm import passages, similar
 from stockwright.llm.graphs import components
+from stockwright.llm.words import Words, run_hashes
 
 SCHEMA = "doc_id long, text string, kept string, row long"
 
@@ -77,5 +80,18 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, bucket):
     assert Counter((r.doc_id, r.n_words, r.n_removed, clean(r.text), r.kept, r.row) for r in found) == expected
 
 
+def test_windows_that_agree_in_half_their_hash_stay(spark):
+    texts = ["a b c d e f g h i j k l m n o p q r s t u v w x y z " * 2 + str(k) for k in range(200_000)]
+    texts = [text[36:] for text in texts]  # 35 words that differ in the last one
+    words = Words(pa.array(texts))
+    assert set(words.counts) == {35}
+    half = run_hashes(words.hashes(), words.first[:-1], words.first[1:]).astype(np.uint32)
+    order = np.argsort(half)
+    at = np.flatnonzero(np.diff(half[order]) == 0)[0]
+    rows = [(int(k), texts[k]) for k in order[at : at + 2]]
+    found = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text, r.n_removed) for r in found} == {(*row, 0) for row in rows}
+
+
 def test_passages_of_no_documents(spark):
     assert passages.remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
