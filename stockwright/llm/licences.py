@@ -3,7 +3,8 @@
 Winnowed fingerprints of the notices (the least of every few neighbouring 3-word
 hashes) form an inverted index. A document's hits in it pick notices and places;
 there a banded alignment matches the words of both in order, so that a notice is
-found with words changed, added or left out, and reported with its span.
+found with words changed, added or left out, and reported with its span. The words
+that tell licences apart must agree, and of notices that share words the best stays.
 """
 
 from __future__ import annotations
@@ -16,10 +17,17 @@ from pyspark.sql import functions as F
 from stockwright.llm.words import LETTERS, Words, run_hashes, slices
 
 GRAM, WINNOW = 3, 2
-#: How many words an alignment may drift, and the share of a notice that must be found.
-BAND, COVERAGE = 6, 0.8
+#: How many words an alignment may drift, besides one for every so many words of the notice, and the share of a notice that must be found.
+BAND, DRIFT, COVERAGE = 6, 20, 0.8
+#: A place is aligned if it has a fingerprint for every so many words of the notice. With 80% of the words found in order, about a quarter of all words start one.
+SPARSE = 10
 _ALPHABET = LETTERS.copy()
 _ALPHABET[0x30:0x3A] = True
+#: Words that make another licence of one with the same name: a place may have no more of them than the notice.
+VARIANTS = "lesser affero nc sa nd noncommercial commercial sharealike alike noderivatives noderivs derivatives derivs"
+#: Words of names and versions: a notice of up to SHORT words needs all of its own, besides those of the name it is listed under.
+NAMES = f"{VARIANTS} apache mit isc bsd gnu library mozilla eclipse boost cc cc0 creative commons attribution 1 2 3 4 5 6 7 8 9"
+SHORT = 60
 
 #: Public texts of common notices: one-line references, and the grants that files carry.
 NOTICES = {
@@ -36,6 +44,10 @@ NOTICES = {
 }
 
 
+def _hashes(text: str) -> np.ndarray:
+    return Words(pa.array([text]), _ALPHABET).hashes(fold_case=True)
+
+
 class Index:
     """The notices' word hashes, and their winnowed fingerprints with the notice and place of each."""
 
@@ -43,6 +55,11 @@ class Index:
         self.names = list(notices)
         words = Words(pa.array(list(notices.values()), pa.string()), _ALPHABET)
         self.words = np.split(words.hashes(fold_case=True), words.first[1:-1])
+        self.variants = _hashes(VARIANTS)
+        self.needed = []
+        for name, own in zip(self.names, self.words):
+            telling = np.setdiff1d(_hashes(f"{NAMES} {name.split(' ')[0]}"), _hashes("0 by")) if len(own) <= SHORT else self.variants
+            self.needed.append(np.intersect1d(own, telling))
         found = []
         for notice, own in enumerate(self.words):
             starts = np.arange(max(len(own) - GRAM + 1, 1))
@@ -55,6 +72,11 @@ class Index:
         self.grams = np.array([f[0] for f in found], np.uint64)
         self.notices, self.places = (np.array([f[k] for f in found], np.int64) for k in (1, 2))
 
+    def agrees(self, notice: int, span: np.ndarray) -> bool:
+        """Whether a span of text has the words that tell this notice's licence from others."""
+        own = self.words[notice]
+        return bool(np.isin(self.needed[notice], span).all()) and all((span == word).sum() <= (own == word).sum() for word in self.variants)
+
     def hits(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a gram's number and an index entry with the same hash."""
         low, high = np.searchsorted(self.grams, grams), np.searchsorted(self.grams, grams, side="right")
@@ -64,29 +86,39 @@ class Index:
         return at, np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts) + low[at]
 
 
-def align(notice: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
-    """The most words of a notice found in order in a text, no further than the band from the diagonal: count, first, last."""
-    width = 2 * BAND + 1
-    best = [(0, -1, -1)] * (width + 1)  # by how far the text is ahead; first and last matched word
-    for i, word in enumerate(notice.tolist()):
-        row = [(0, -1, -1)] * (width + 1)
-        for shift in range(width):
-            j = i + shift  # the text starts a band before the notice
-            options = [best[shift + 1], row[shift - 1] if shift else (0, -1, -1)]
-            if 0 <= j < len(text) and text[j] == word:
-                count, first, _ = best[shift]
-                options.append((count + 1, first if count else j, j))
-            row[shift] = max(options, key=lambda x: (x[0], x[1] - x[2]))
-        best = row
-    return max(best, key=lambda x: (x[0], x[1] - x[2]))
+def align(notice: np.ndarray, text: np.ndarray, band: int) -> tuple[int, int, int]:
+    """The most words of a notice found in order in a text, no further than the band from the diagonal: count, first, last.
+
+    The text starts a band before the notice. Of equal counts the shortest span
+    wins, and of equal spans the one that ends nearest to the diagonal.
+    """
+    width = 2 * band + 1
+    text = np.concatenate([text, np.zeros(max(len(notice) + width - 1 - len(text), 0), np.uint64)])
+    one, low = 1 << 32, (1 << 32) - 1
+    best = np.zeros(width, np.int64)  # by how far the text is ahead: the count, and in the low half the first matched word
+    top, found = -1, (0, -1, -1)
+    for i, word in enumerate(notice):
+        shifts = np.flatnonzero(text[i : i + width] == word)
+        after = np.append(best[1:], best[-1])
+        if len(shifts):
+            before = best[shifts]
+            matched = np.where(before > 0, before, shifts + i) + one
+            after[shifts] = np.maximum(after[shifts], matched)
+            after = np.maximum.accumulate(after)
+            rank = ((matched >> 32) << 40) - ((shifts + i - (matched & low)) << 16) - np.abs(shifts - band)
+            k = rank.argmax()
+            if rank[k] > top:
+                top, found = rank[k], (int(matched[k] >> 32), int(matched[k] & low), int(shifts[k]) + i)
+        best = after
+    return found
 
 
 def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:
     """Find licence notices in whole texts.
 
-    docs needs doc_id and text. Returns doc_id, licence, coverage (the share of
+    docs needs doc_id and text; notices has the text to look for by name. Returns doc_id, licence, coverage (the share of
     the notice's words found, 0.8 or more), start and end (characters of the
-    text), one row for each place. Case, signs and spacing don't matter. Texts
+    text), one row for each place, with the notice that fits it best. Case, signs and spacing don't matter. Texts
     that are null, empty or without a notice give no row; a row that occurs twice
     is reported twice.
     """
@@ -100,26 +132,47 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFram
             starts, texts = words.windows(GRAM)
             at, entry = index.hits(run_hashes(hashes, starts, starts + GRAM))
             # Hits on nearly the same diagonal belong to one place.
-            begin, notice, text = starts[at] - index.places[entry], index.notices[entry], texts[at]
-            order = np.lexsort((begin, notice, text))
-            begin, notice, text = begin[order], notice[order], text[order]
-            new = np.ones(len(begin), bool)
-            new[1:] = (np.diff(begin) > BAND) | (np.diff(notice) != 0) | (np.diff(text) != 0)
-            rows = []
-            for k in np.flatnonzero(new):
-                low, high = words.first[text[k]], words.first[text[k] + 1]
-                own = index.words[notice[k]]
-                place = begin[k] - BAND
-                near = hashes[max(place, low) : min(begin[k] + len(own) + BAND, high)]
-                near = np.concatenate([np.zeros(max(low - place, 0), np.uint64), near])
-                count, first, last = align(own, near)
-                if count >= COVERAGE * len(own):
-                    base = words.offsets[text[k]]
-                    chars = [len(words.data[base:end].tobytes().decode(errors="ignore")) for end in (words.starts[place + first], words.ends[place + last])]
-                    rows.append((part.column("doc_id")[int(text[k])].as_py(), index.names[notice[k]], count / len(own), *chars))
-            if rows:
-                kinds = [part.schema.field("doc_id").type, pa.string(), pa.float64(), pa.int64(), pa.int64()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["doc_id", "licence", "coverage", "start", "end"])
+            begin, group = starts[at] - index.places[entry], texts[at] * len(index.words) + index.notices[entry]
+            order = np.lexsort((begin, group))
+            begin, group = begin[order], group[order]
+            sizes = np.array([len(own) for own in index.words])[group % len(index.words)]
+            bands = BAND + sizes // DRIFT
+            line = group * (1 << 32) + begin + (1 << 31)
+            near = np.searchsorted(line, line + bands, side="right") - np.arange(len(line))
+            matches, end = [], -1
+            for k in np.flatnonzero(near >= sizes // SPARSE):
+                known, end = line[k] <= end, line[k] + bands[k]
+                if known:
+                    continue
+                text, notice = divmod(int(group[k]), len(index.words))
+                low, high = words.first[text], words.first[text + 1]
+                own, band = index.words[notice], int(bands[k])
+                place = begin[k] - band
+                around = hashes[max(place, low) : min(begin[k] + len(own) + band, high)]
+                around = np.concatenate([np.zeros(max(low - place, 0), np.uint64), around])
+                count, first, last = align(own, around, band)
+                if count >= COVERAGE * len(own) and index.agrees(notice, hashes[place + first : place + last + 1]):
+                    matches.append((text, notice, count, place + first, place + last))
+            # The notice with the most words found, less those missing, takes its words from the others.
+            matches.sort(key=lambda m: (len(index.words[m[1]]) - 2 * m[2], m))
+            taken, kept = np.zeros(len(hashes), bool), []
+            for match in matches:
+                span = slice(match[3], match[4] + 1)
+                if not taken[span].any():
+                    taken[span] = True
+                    kept.append(match)
+            if kept:
+                # Characters before each byte: those that continue a character don't count.
+                chars = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
+                text, notice, count, first, last = np.array(kept).T
+                base = chars[words.offsets[text]]
+                yield pa.RecordBatch.from_arrays([
+                    part.column("doc_id").take(pa.array(text)),
+                    pa.array([index.names[k] for k in notice], pa.string()),
+                    pa.array(count / np.array([len(index.words[k]) for k in notice])),
+                    pa.array(chars[words.starts[first]] - base),
+                    pa.array(chars[words.ends[last]] - base),
+                ], ["doc_id", "licence", "coverage", "start", "end"])
 
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()

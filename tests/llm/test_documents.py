@@ -112,6 +112,18 @@ def test_licence_notices_with_changes(spark):
     assert rows[0][1][found[1].start : found[1].end] == "Released under the\nMIT license" and found[2].coverage == 1.0
 
 
+def notices_in(spark, texts: list[str], **options) -> list[list[str]]:
+    found = licences.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), **options).orderBy("start").collect()
+    return [[r.licence for r in found if r.doc_id == k] for k in range(len(texts))]
+
+
+def test_other_licences_do_not_pass_for_a_known_one(spark):
+    known = {k: licences.NOTICES[k] for k in ("GPL-3.0", "CC-BY-NC-4.0")}
+    gnu = "This work is licensed under the GNU {}General Public License, version {}"
+    texts = ["Licensed under CC BY 4.0", "Licensed under CC BY-SA 4.0", "Licensed under CC BY-NC-SA 4.0", gnu.format("", 2), gnu.format("Affero ", 3), gnu.format("Lesser ", 3), gnu.format("", 3)]
+    assert notices_in(spark, texts, notices=known) == [[]] * 6 + [["GPL-3.0"]]
+
+
 def test_fingerprints_follow_edits(spark, monkeypatch):
     monkeypatch.setattr(chunks, "RANGE", 4000)
     draw = np.random.default_rng(1)
