@@ -9,6 +9,8 @@ that tell licences apart must agree, and of notices that share words the best st
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,18 +31,41 @@ VARIANTS = "lesser affero nc sa nd noncommercial commercial sharealike alike nod
 NAMES = f"{VARIANTS} apache mit isc bsd gnu library mozilla eclipse boost cc cc0 creative commons attribution 1 2 3 4 5 6 7 8 9"
 SHORT = 60
 
-#: Public texts of common notices: one-line references, and the grants that files carry.
+_CC_KINDS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_GNU = {
+    "GPL-2.0": ("GNU General Public License", "2"), "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"), "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"), "AGPL-3.0": ("GNU Affero General Public License", "3"),
+}
+_GNU_GRANT = "This program is free software: you can redistribute it and/or modify it under the terms of the {0} as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version."
+
+#: Public texts of common notices: one-line references, the grants that files carry, and whole licences ("text").
 NOTICES = {
+    "Reserved": "All rights reserved.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "Apache-2.0 notice": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0. Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
     "MIT": "Released under the MIT License",
     "MIT notice": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-3.0 notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    **{name: f"This work is licensed under the {title}, version {version}" for name, (title, version) in _GNU.items()},
+    **{f"{name} notice": _GNU_GRANT.format(*licence) for name, licence in _GNU.items()},
+    "AGPL-3.0 preamble": "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, specifically designed to ensure cooperation with the community in the case of network server software.",
+    "MPL-2.0": "Licensed under the Mozilla Public License, Version 2.0",
+    "MPL-2.0 notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    "EPL-2.0 notice": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0",
+    "BSD": "Released under the BSD License",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0",
+    "Apache-2.0 OR MIT": "Licensed under either of Apache License, Version 2.0 or MIT license at your option",
+    "CC0-1.0": "Licensed under CC0 1.0",
+    "CC0-1.0 notice": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
     "BSD notice": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "ISC notice": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    **{f"CC-{kind}-{version}": f"Licensed under CC {kind} {version}" for kind in _CC_KINDS for version in ("2.0", "2.5", "3.0", "4.0")},
+    **{f"CC-{kind}-4.0 notice": f"This work is licensed under a Creative Commons {title} 4.0 International License" for kind, title in _CC_KINDS.items()},
+    **{f"CC-{kind}-3.0 notice": f"This work is licensed under a Creative Commons {title} 3.0 Unported License" for kind, title in _CC_KINDS.items()},
+    **{f"{file.stem} text": file.read_text("utf-8") for file in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))},
 }
 
 

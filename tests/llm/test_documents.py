@@ -124,6 +124,15 @@ def test_other_licences_do_not_pass_for_a_known_one(spark):
     assert notices_in(spark, texts, notices=known) == [[]] * 6 + [["GPL-3.0"]]
 
 
+def test_reservations_and_whole_licences_are_found(spark):
+    whole = ["MIT", "BSD-3-Clause", "GPL-2.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0", "Unlicense"]
+    found = notices_in(spark, ["(c) Ada. All rights reserved.", *[licences.NOTICES[f"{name} text"] for name in whole]])
+    assert found == [["Reserved"], *[[f"{name} text"] for name in whole]]
+    names = ["CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-3.0", "GPL-2.0", "AGPL-3.0", "LGPL-2.1", "LGPL-3.0 notice", "CC-BY-SA-4.0 notice", "MIT notice"]
+    assert notices_in(spark, [licences.NOTICES[name] for name in names]) == [[name] for name in names]
+    assert notices_in(spark, ["Use it under the Acme terms of trade."], notices={"Acme": "under the Acme terms of trade"}) == [["Acme"]]
+
+
 def test_fingerprints_follow_edits(spark, monkeypatch):
     monkeypatch.setattr(chunks, "RANGE", 4000)
     draw = np.random.default_rng(1)
