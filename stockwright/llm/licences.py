@@ -156,7 +156,7 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFram
             hashes = words.hashes(fold_case=True)
             starts, texts = words.windows(GRAM)
             at, entry = index.hits(run_hashes(hashes, starts, starts + GRAM))
-            # Hits on nearly the same diagonal belong to one place.
+            # Hits on nearly the same diagonal belong to one place, unless a repeat of the notice could start there.
             begin, group = starts[at] - index.places[entry], texts[at] * len(index.words) + index.notices[entry]
             order = np.lexsort((begin, group))
             begin, group = begin[order], group[order]
@@ -166,9 +166,9 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFram
             near = np.searchsorted(line, line + bands, side="right") - np.arange(len(line))
             matches, end = [], -1
             for k in np.flatnonzero(near >= sizes // SPARSE):
-                known, end = line[k] <= end, line[k] + bands[k]
-                if known:
+                if line[k] <= end:
                     continue
+                end = line[k] + min(bands[k], sizes[k] - 1)
                 text, notice = divmod(int(group[k]), len(index.words))
                 low, high = words.first[text], words.first[text + 1]
                 own, band = index.words[notice], int(bands[k])

@@ -133,6 +133,10 @@ def test_reservations_and_whole_licences_are_found(spark):
     assert notices_in(spark, ["Use it under the Acme terms of trade."], notices={"Acme": "under the Acme terms of trade"}) == [["Acme"]]
 
 
+def test_each_repeated_notice_has_a_row(spark):
+    assert notices_in(spark, ["Released under the MIT License\n" * 4]) == [["MIT"] * 4]
+
+
 def test_fingerprints_follow_edits(spark, monkeypatch):
     monkeypatch.setattr(chunks, "RANGE", 4000)
     draw = np.random.default_rng(1)
