@@ -21,9 +21,9 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and take the predicted language as the document's."""
-    found = identify_language(docs).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.col("lang_pred")).select(COLUMNS)
+    """Drop texts without letters, and take the predicted language as the document's; without labels to learn from, lang stays."""
+    found = identify_language(docs).where(F.col("text").rlike(r"\p{L}"))
+    return found.withColumn("lang", F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred")).otherwise(F.col("lang"))).select(COLUMNS)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
