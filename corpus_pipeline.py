@@ -27,9 +27,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies."""
-    first = similar_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(COLUMNS)
+    """Keep the document with the smallest doc_id of each group of near copies; one without an id only if none has any.
+
+    Rows are told apart by a hash of all their columns, so missing and shared ids cost no other text.
+    """
+    rows = docs.select(*COLUMNS, F.xxhash64(*COLUMNS).alias("row"))
+    groups = similar_groups(rows.select(F.col("row").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").distinct().join(rows.select("row", "doc_id").distinct(), "row")
+    first = members.groupBy("component_id").agg(F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("row"))
+    return rows.join(first.select("row"), "row", "left_semi").dropDuplicates(["row"]).select(COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
