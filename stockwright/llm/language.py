@@ -10,7 +10,7 @@ windows, weighted by their letters.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.llm.labelled import held_out
@@ -22,7 +22,7 @@ WIDTHS = (2, 3, 4)
 FILTERS = 8
 #: Documents for each language, and windows for each document, to learn from.
 SAMPLE, SAMPLE_WINDOWS = 1500, 4
-#: Languages that are learned at most: those with the most documents.
+#: With more languages than this, each has fewer documents to learn from, so that the sample stays bounded.
 LANGUAGES = 256
 UNDETERMINED = "und"
 
@@ -128,8 +128,9 @@ def _score(network: ByteNetwork):
 def _train(docs: DataFrame) -> ByteNetwork | None:
     """Learn from windows at places drawn from the labelled documents that are not held out."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
-    counts = F.broadcast(known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES))
-    share = F.col("count") * F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < SAMPLE * (1 << 20)
+    languages = F.count("*").over(Window.partitionBy(F.lit(0)))
+    counts = F.broadcast(known.groupBy("lang").count().withColumn("wanted", F.least(F.lit(1.0), LANGUAGES / languages) * SAMPLE))
+    share = F.col("count") * F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("wanted") * (1 << 20)
     places = [
         F.substring("text", F.pmod(F.xxhash64("doc_id", F.lit(k)), F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1).cast("int") + 1, F.lit(WINDOW))
         for k in range(SAMPLE_WINDOWS)
@@ -139,11 +140,12 @@ def _train(docs: DataFrame) -> ByteNetwork | None:
     if not rows:
         return None
     labels = sorted({lang for lang, _ in rows})
+    numbers = {lang: k for k, lang in enumerate(labels)}
     windows = np.zeros((len(rows), WINDOW), int)
     for k, (_, text) in enumerate(rows):
         codes = SYMBOLS[np.frombuffer(text.encode()[:WINDOW], np.uint8)]
         windows[k, : len(codes)] = codes
-    return ByteNetwork(labels).fit(windows, np.array([labels.index(lang) for lang, _ in rows]))
+    return ByteNetwork(labels).fit(windows, np.array([numbers[lang] for lang, _ in rows]))
 
 
 def identify_language(docs: DataFrame) -> DataFrame:

@@ -60,6 +60,12 @@ def test_language_quality_and_toxicity_hold_on_unseen_documents(spark, sf001):
     assert found[found.quality == 1].kept.mean() > 0.95 and found[found.quality == 0].kept.mean() < 0.1
 
 
+def test_every_labelled_language_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "LANGUAGES", 2)
+    rows = [(k, f"word{k % 5} and more", f"l{k % 5}") for k in range(60)]
+    assert language._train(spark.createDataFrame(rows, "doc_id long, text string, lang string")).labels == [f"l{k}" for k in range(5)]
+
+
 def test_quality_counts(spark):
     line = "one two three four five six seven eight nine"
     rows = [(1, f"{line}\n{line}\n \nA|b"), (2, "a a a a a a a a a"), (3, None)]
