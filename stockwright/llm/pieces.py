@@ -24,7 +24,7 @@ MODEL = "piece_bpe_32k.model"
 MARK = "▁"
 MARKED_WORD = re.compile(" +[^ ]*")
 #: A task's table starts afresh beyond so many characters; words met again are then segmented again.
-TABLE_CHARS = 16 << 20
+TABLE_CHARS = 4 << 20
 
 
 @lru_cache(maxsize=2)
