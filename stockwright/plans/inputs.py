@@ -1,4 +1,4 @@
-"""Finding the yearly inputs."""
+"""Finding the yearly inputs and reading the raw log files."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright import tables
 from stockwright.sources.files import yearly_inputs
+from stockwright.sources.logs import decode_log_files
 
 
 def discover_yearly_inputs(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,6 +14,11 @@ def discover_yearly_inputs(spark: SparkSession, folder: str) -> DataFrame:
     return yearly_inputs(tables.input_files(spark, folder))
 
 
+def ingest_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw CSV log file as text readings, whatever its separator, quoting and column order."""
+    return decode_log_files(tables.read_table(spark, folder, "log_files"))
+
+
 _DIGIT = ("(CASE WHEN unicode({c}) BETWEEN 48 AND 57 THEN unicode({c}) - 48 "
           "WHEN unicode({c}) BETWEEN 65296 AND 65305 THEN unicode({c}) - 65296 END)")
 _NAME = "regexp_extract(path, '[^/]*$', 0)"

@@ -80,6 +80,13 @@ INPUT_FILES = StructType([
     StructField("modification_time", TimestampNTZType()),
 ])
 
+# Daily log files with their text.
+LOG_FILES = StructType([
+    StructField("path", StringType()),
+    StructField("modification_time", TimestampNTZType()),
+    StructField("content", StringType()),
+])
+
 # Long readings after unpivoting a workbook, values still text.
 RAW_READINGS = StructType([
     StructField("ItemCode", StringType()),

@@ -19,6 +19,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "stock_levels": S.STOCK_LEVELS,
     "yearly_history": S.YEARLY_HISTORY,
     "input_files": S.INPUT_FILES,
+    "log_files": S.LOG_FILES,
 }
 
 
