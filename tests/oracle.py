@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["stock_readings", "sheet_rows", "stock_levels", "yearly_history", "input_files"]
+TABLES = ["stock_readings", "sheet_rows", "stock_levels", "yearly_history", "input_files", "lineitem"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
