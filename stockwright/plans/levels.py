@@ -145,6 +145,12 @@ def nightly_capture_audit(spark: SparkSession, folder: str) -> DataFrame:
     return capture_audit(tables.stock_levels(spark, folder))
 
 
+def capture_rows(levels: DataFrame) -> DataFrame:
+    """Every captured row with typed measures and defaults, dated by its capture day; keys may recur."""
+    return capture_defaults(levels).withColumns({
+        "ItemCode": strip_spaces(F.col("ItemCode")), "RecordDate": F.to_date("captured_at")})
+
+
 def snapshot_rows(levels: DataFrame) -> DataFrame:
     """Captured levels in the canonical history layout, dated by their capture day."""
     daily = daily_levels(levels).withColumn("RecordDate", F.col("capture_day"))
@@ -188,7 +194,7 @@ SELECT replace(ItemCode, ' ', '') AS ItemCode, WhsCode, OnHand, IsCommited, OnOr
        AvgPrice, ValidFor, captured_at, CAST(captured_at AS DATE) AS capture_day
 FROM ({FILL_LEVEL_DEFAULTS_SQL}) f"""
 
-_DAILY_LEVELS = f"""
+DAILY_LEVELS = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY ItemCode, WhsCode, capture_day
             ORDER BY OnHand DESC NULLS LAST, IsCommited DESC, OnOrder DESC, AvgPrice DESC,
@@ -206,7 +212,7 @@ SELECT ItemCode, WhsCode, OnHand, IsCommited, OnOrder, AvgPrice, ValidFor, captu
 AVAILABLE_STOCK_SQL = f"""
 SELECT ItemCode, WhsCode, capture_day, OnHand, IsCommited, OnOrder,
        OnHand - IsCommited + OnOrder AS available
-FROM ({_DAILY_LEVELS}) d WHERE OnHand IS NOT NULL"""
+FROM ({DAILY_LEVELS}) d WHERE OnHand IS NOT NULL"""
 
 REPLENISHMENT_ORDERS_SQL = f"""
 WITH l AS ({_TYPED_LEVELS}),
@@ -223,7 +229,7 @@ SELECT ItemCode, sum(free) AS available, sum(use) AS daily_use,
 
 STOCK_VALUATION_BY_WAREHOUSE_SQL = f"""
 SELECT WhsCode, capture_day, sum(OnHand * AvgPrice) AS stock_value, count(*) AS n_items
-FROM ({_DAILY_LEVELS}) d WHERE OnHand IS NOT NULL GROUP BY ALL"""
+FROM ({DAILY_LEVELS}) d WHERE OnHand IS NOT NULL GROUP BY ALL"""
 
 NIGHTLY_CAPTURE_AUDIT_SQL = """
 WITH lv AS (SELECT replace(ItemCode, ' ', '') AS item, WhsCode AS whs,
@@ -243,13 +249,13 @@ FROM d JOIN cap USING (day) JOIN prev USING (day)"""
 
 APPEND_DAILY_SNAPSHOT_SQL = f"""
 SELECT ItemCode, WhsCode, OnHand, IsCommited, OnOrder, AvgPrice, ValidFor, capture_day AS RecordDate
-FROM ({_DAILY_LEVELS}) d
+FROM ({DAILY_LEVELS}) d
 WHERE NOT EXISTS (SELECT 1 FROM yearly_history h WHERE h.ItemCode = d.ItemCode
                   AND h.WhsCode = d.WhsCode AND h.RecordDate = d.capture_day)"""
 
 SNAPSHOT_HISTORY_RECONCILE_SQL = f"""
 SELECT l.ItemCode, l.WhsCode, l.capture_day AS RecordDate, l.OnHand AS level_onhand,
        h.OnHand AS history_onhand, l.OnHand - h.OnHand AS diff
-FROM ({_DAILY_LEVELS}) l JOIN ({merged_history_sql()}) h
+FROM ({DAILY_LEVELS}) l JOIN ({merged_history_sql()}) h
   ON h.ItemCode = l.ItemCode AND h.WhsCode = l.WhsCode AND h.RecordDate = l.capture_day
 WHERE l.OnHand IS NOT NULL AND h.OnHand IS NOT NULL AND l.OnHand <> h.OnHand"""

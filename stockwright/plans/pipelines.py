@@ -19,12 +19,13 @@ from stockwright.operators import quality as Q
 from stockwright.operators import sheets as SH
 from stockwright.operators.readings import rejected_readings
 from stockwright.plans.history import merge_yearly, upsert_year
-from stockwright.plans.levels import rows_without_key_in, snapshot_rows
-from stockwright.plans.readings import STANDARD, CleaningOptions, clean_readings
+from stockwright.plans.levels import DAILY_LEVELS, capture_rows, rows_without_key_in, snapshot_rows
+from stockwright.plans.readings import CLEAN_STOCK_READINGS_SQL, STANDARD, CleaningOptions, clean_readings
 from stockwright.plans.workbooks import CLEAN_YEAR_WORKBOOKS_SQL, clean_workbooks
+from stockwright.sqlparts import merged_history_sql
 from stockwright.session import work_folder
 from stockwright.sinks import jdbc
-from stockwright.sinks.parquet import read_parquet, write_by_year, write_parquet
+from stockwright.sinks.parquet import read_parquet, write_by_year, write_counted, write_parquet
 from stockwright.streaming.tables import read_partitions, replace_partitions
 
 log = logging.getLogger(__name__)
@@ -109,6 +110,54 @@ def run_merge_history(spark: SparkSession, yearly_path: str, output_path: str) -
     return n
 
 
+def consolidated(yearly: DataFrame, levels: DataFrame) -> DataFrame:
+    """The merged yearly history, and the captured levels of keys that it lacks.
+
+    A yearly row wins over a captured one, whatever their quantities; among rows of
+    one kind the largest OnHand wins. Everything meets in one aggregation by key, so
+    the merged history is not built first and joined with the captures after.
+    """
+    columns = [c for c in S.HISTORY_COLUMNS if c not in S.HISTORY_KEY]
+    cleaned = S.project_history(yearly).withColumn("cleaned", F.lit(True))
+    rows = cleaned.unionByName(S.project_history(capture_rows(levels)).withColumn("cleaned", F.lit(False)))
+    best = F.max(F.struct("cleaned", F.col("OnHand").isNotNull().alias("known"), *columns)).alias("best")
+    return rows.groupBy(*S.HISTORY_KEY).agg(best).select(
+        *[F.col(c) if c in S.HISTORY_KEY else F.col(f"best.{c}").alias(c) for c in S.HISTORY_COLUMNS])
+
+
+def rebuild_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The consolidated history from all raw sources: workbooks, daily logs and nightly captures."""
+    yearly = clean_workbooks(tables.sheet_rows(spark, folder)).unionByName(clean_readings(tables.stock_readings(spark, folder)))
+    return consolidated(yearly, tables.stock_levels(spark, folder))
+
+
+@dataclass
+class RebuildRun:
+    rows_per_year: dict[str, dict[int, int]]
+    rows: int
+
+
+def run_rebuild_history(sheet: DataFrame, readings: DataFrame, levels: DataFrame, yearly_path: str,
+                        history_path: str, options: CleaningOptions = STANDARD) -> RebuildRun:
+    """Clean workbooks and logs into yearly outputs, and write the whole history from them and the captures.
+
+    The outputs lie in ``yearly_path``, one folder for each source, and replace the
+    previous ones whole, years that no longer have rows included. The rows are
+    counted while they are written. Every step depends on the raw sources and the
+    finished step before it only, so a run that stopped is simply started again.
+    """
+    spark = sheet.sparkSession
+    counts, outputs = {}, []
+    for source, cleaned in (("workbooks", clean_workbooks(sheet, options)), ("logs", clean_readings(readings, options))):
+        path = f"{yearly_path.rstrip('/')}/{source}"
+        counts[source] = write_counted(cleaned, path, "source_year")
+        outputs.append(spark.read.schema(S.YEARLY_HISTORY).parquet(path))
+    written = write_counted(_with_record_year(consolidated(outputs[0].unionByName(outputs[1]), levels)), history_path, RECORD_YEAR)
+    n = sum(written.values())
+    log.info("rebuilt the history with %d rows in %s", n, history_path)
+    return RebuildRun(counts, n)
+
+
 def run_replace_year(new_year: DataFrame, year: int, yearly_path: str, history_path: str) -> list[int]:
     """Fold a newly cleaned year into the history that run_merge_history wrote, and store it as that year's output.
 
@@ -260,3 +309,10 @@ def restart_clean_years(spark: SparkSession, folder: str) -> DataFrame:
 
 
 RESTART_CLEAN_YEARS_SQL = CLEAN_YEAR_WORKBOOKS_SQL
+
+REBUILD_HISTORY_SQL = f"""
+WITH yearly_outputs AS (SELECT * FROM ({CLEAN_YEAR_WORKBOOKS_SQL}) w UNION ALL BY NAME SELECT * FROM ({CLEAN_STOCK_READINGS_SQL}) l),
+m AS ({merged_history_sql('yearly_outputs')}),
+c AS (SELECT ItemCode, WhsCode, OnHand, IsCommited, OnOrder, AvgPrice, ValidFor, capture_day AS RecordDate FROM ({DAILY_LEVELS}) d)
+SELECT * FROM m UNION ALL BY NAME
+SELECT * FROM c WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.ItemCode = c.ItemCode AND m.WhsCode = c.WhsCode AND m.RecordDate = c.RecordDate)"""

@@ -62,14 +62,14 @@ def jump_sql(v: str, p: str, abs_jump: float = 500.0, rel_jump: float = 5.0,
             f"coalesce(CASE WHEN {p} <> 0 THEN abs(({v} - {p}) / {p}) END {op} {rel_jump}, false))")
 
 
-def merged_history_sql() -> str:
-    """CTE body: merge_history over yearly_history (largest OnHand, nulls losing)."""
-    return """
+def merged_history_sql(relation: str = "yearly_history") -> str:
+    """CTE body: merge_history over yearly_history (largest OnHand, nulls losing), or over another relation."""
+    return f"""
     SELECT ItemCode, WhsCode, OnHand, IsCommited, OnOrder, AvgPrice, ValidFor, RecordDate FROM (
       SELECT *, row_number() OVER (PARTITION BY ItemCode, WhsCode, RecordDate
                                    ORDER BY OnHand DESC NULLS LAST, IsCommited DESC, OnOrder DESC,
                                             AvgPrice DESC, ValidFor DESC) AS rn
-      FROM yearly_history) ranked
+      FROM {relation}) ranked
     WHERE rn = 1"""
 
 
