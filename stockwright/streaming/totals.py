@@ -1,45 +1,37 @@
 """Running daily stock totals per warehouse from the log stream.
 
-The largest quantity of each item, warehouse and day is kept in a table stored by
-month, next to the totals. A batch merges its readings into the months it
-touches and sums those days again, so a file may land in any order, and a replay
-changes nothing. A reading counts when it was logged at most ``max_days_late``
-days after its day. A day's items leave the table once the newest log is past
-that limit by ``landing_days``; what lands later than that is reported and left out.
+Each warehouse and day is a key of Spark's own streaming state, which holds the
+largest quantity of each of its items. A reading counts
+when it was logged at most ``max_days_late`` days after its day; once the newest
+log is that far past a day, a timer drops the day's state and its total is final.
 """
 
 from __future__ import annotations
 
-import logging
+import sys
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from stockwright import schema as S
 from stockwright.operators.dedup import largest_per_key
 from stockwright.operators.readings import usable_readings
-from stockwright.session import ensure_checkpoint_dir
-from stockwright.streaming.tables import read_partitions, replace_partitions
 
-log = logging.getLogger(__name__)
+# Executors need not have this package installed: functions here are shipped by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MONTH = "month"
 TOTALS = StructType([
     StructField("WhsCode", StringType()),
     StructField("RecordDate", DateType()),
     StructField("total_onhand", DoubleType()),
     StructField("n_items", LongType()),
-    StructField(MONTH, DateType()),
-])
-ITEMS = StructType([
-    StructField("ItemCode", StringType()),
-    StructField("WhsCode", StringType()),
-    StructField("RecordDate", DateType()),
-    StructField("OnHand", DoubleType()),
-    StructField(MONTH, DateType()),
 ])
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def accepted_readings(readings: DataFrame, max_days_late: int = 60) -> DataFrame:
@@ -52,54 +44,78 @@ def accepted_readings(readings: DataFrame, max_days_late: int = 60) -> DataFrame
 
 def daily_warehouse_totals(readings: DataFrame, max_days_late: int = 60) -> DataFrame:
     """Batch form: per (warehouse, day) the sum over items of each item's largest quantity."""
-    return day_totals(largest_per_key(accepted_readings(readings, max_days_late), S.HISTORY_KEY))
-
-
-def day_totals(items: DataFrame) -> DataFrame:
+    items = largest_per_key(accepted_readings(readings, max_days_late), S.HISTORY_KEY)
     return items.groupBy("WhsCode", "RecordDate").agg(
         F.sum("OnHand").alias("total_onhand"), F.count(F.lit(1)).alias("n_items"))
 
 
+class DayTotals(StatefulProcessor):
+    """Keeps the largest quantity of each item of one warehouse and day, and tells the total whenever it changes.
+
+    One value holds them all, about 30 bytes for each item: a day costs one read and
+    one write in each batch that touches it.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.items = handle.getValueState("items", "quantities map<string,double>")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        last = end_of_day(key[1])
+        if last <= timerValues.getCurrentWatermarkInMs():
+            return      # the day is final and its state gone
+        stored = self.items.get()
+        quantities = dict(stored[0]) if stored else {}
+        before = quantities.copy()
+        for row in rows:
+            quantities[row.ItemCode] = max(row.OnHand, quantities.get(row.ItemCode, row.OnHand))
+        if stored is None:
+            self.handle.registerTimer(last)
+        if quantities != before:
+            self.items.update((quantities,))
+            yield Row(WhsCode=key[0], RecordDate=key[1], total_onhand=sum(quantities.values()), n_items=len(quantities))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        self.items.clear()
+        return iter(())
+
+
+def end_of_day(day) -> int:
+    """Milliseconds from 1970 to the end of a day."""
+    return (day.toordinal() + 1 - 719163) * 86_400_000
+
+
 def stream_daily_warehouse_totals(readings: DataFrame, table_path: str, checkpoint_path: str,
-                                  max_days_late: int = 60, landing_days: int = 60,
-                                  trigger: dict | None = None) -> StreamingQuery:
-    """Keep per-warehouse daily totals current; each day's items live until it is final."""
-    items_path, totals_path = f"{table_path.rstrip('/')}/items", f"{table_path.rstrip('/')}/totals"
-    day = ["WhsCode", "RecordDate"]
-
-    def run_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        accepted = accepted_readings(batch, max_days_late).persist()    # used several times
-        try:
-            newest = accepted.agg(F.to_date(F.max("captured_at"))).first()[0]
-            if newest is None:
-                return
-            fresh = largest_per_key(accepted, S.HISTORY_KEY).withColumn(MONTH, F.trunc("RecordDate", "month").cast("date"))
-            months = [r[0] for r in fresh.select(MONTH).distinct().collect()]
-            items = read_partitions(spark, items_path, ITEMS, MONTH, months)
-            totals = read_partitions(spark, totals_path, TOTALS, MONTH, months)
-            # A day with a total but no items is final.
-            final = totals.select(*day).join(items.select(*day).distinct(), day, "left_anti")
-            too_late = fresh.join(final, day, "left_semi").count()
-            if too_late:
-                log.warning("batch %d: left out %d items of days that are final", batch_id, too_late)
-            merged = largest_per_key(items.unionByName(fresh.join(final, day, "left_anti").select(*items.columns)),
-                                     [*S.HISTORY_KEY, MONTH])
-            ensure_checkpoint_dir(spark)
-            merged = merged.checkpoint()    # both tables it is read from are replaced below
-            kept = totals.join(final, day, "left_semi")
-            sums = day_totals(merged).withColumn(MONTH, F.trunc("RecordDate", "month").cast("date"))
-            # Totals first: a replay after a stop in between finds the items as they were.
-            replace_partitions(kept.unionByName(sums), totals_path, MONTH, months)
-            live = F.date_add("RecordDate", max_days_late + landing_days) >= F.lit(newest)
-            replace_partitions(merged.filter(live).select(*items.columns), items_path, MONTH, months)
-        finally:
-            accepted.unpersist()
-
-    writer = readings.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint_path)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+                                  max_days_late: int = 60, trigger: dict | None = None) -> StreamingQuery:
+    """Keep per-warehouse daily totals current; :func:`totals_table` reads them.
+
+    Log files may land in any order within ``max_days_late`` days. The state is kept
+    in RocksDB and saved with the checkpoint, so a restart goes on where the stream
+    stopped; every batch appends only the totals that changed, exactly once.
+    """
+    spark = readings.sparkSession
+    logged = accepted_readings(readings, max_days_late).withColumn("captured_at", F.col("captured_at").cast("timestamp"))
+    totals = (logged.withWatermark("captured_at", f"{max_days_late} days").groupBy("WhsCode", "RecordDate")
+              .transformWithState(DayTotals(), TOTALS, "Append", "EventTime"))
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)    # a query keeps the settings it was started with
+    try:
+        writer = totals.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_path)
+        return writer.trigger(**(trigger or {"availableNow": True})).start(table_path)
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
 
 
 def totals_table(spark: SparkSession, table_path: str) -> DataFrame:
-    totals = spark.read.schema(TOTALS).parquet(f"{table_path.rstrip('/')}/totals")
-    return totals.select("WhsCode", "RecordDate", "total_onhand", "n_items")
+    """The latest total of each warehouse and day.
+
+    A day only gains items, and an item's quantity only grows: of two totals the one
+    with more items, then the larger one, is the later.
+    """
+    latest = F.max(F.struct("n_items", "total_onhand")).alias("latest")
+    stored = spark.read.schema(TOTALS).parquet(table_path)
+    return stored.groupBy("WhsCode", "RecordDate").agg(latest).select(
+        "WhsCode", "RecordDate", "latest.total_onhand", "latest.n_items")

@@ -125,3 +125,14 @@ def test_stream_snapshots_and_audit(spark, scratch_dir):
     stream = spark.readStream.schema(S.STOCK_LEVELS).option("maxFilesPerTrigger", 1).parquet(f"{root}/landing")
     SL.stream_capture_audit(stream, f"{root}/partials", f"{root}/audit", f"{root}/ck2").awaitTermination()
     assert rows(SL.audit_table(spark, f"{root}/audit")) == rows(capture_audit(everything))
+
+
+def test_state_of_a_day_goes_after_sixty_days(spark, scratch_dir):
+    root = scratch_dir
+    first, late = ("K", "W", "5", "2020-Jan-01", 2020, T(0)), ("K", "W", "9", "2020-Jan-01", 2020, T(59))
+    chunks = [[first], [late, ("K", "W", "6", "2020-Feb-29", 2020, T(59))], [("K", "W", "7", "2020-Mar-03", 2020, T(62))], [("K2", "W", "1", "2020-Jan-01", 2020, T(60))]]
+    _run(spark, root, lambda s: ST.stream_daily_warehouse_totals(s, f"{root}/totals", f"{root}/ck"), chunks)
+    state = spark.read.format("statestore").option("stateVarName", "items").load(f"{root}/ck")
+    assert {r.key.RecordDate for r in state.select("key").collect()} == {dt.date(2020, 2, 29), dt.date(2020, 3, 3)}
+    totals = {r.RecordDate: (r.total_onhand, r.n_items) for r in ST.totals_table(spark, f"{root}/totals").collect()}
+    assert totals == {dt.date(2020, 1, 1): (9.0, 1), dt.date(2020, 2, 29): (6.0, 1), dt.date(2020, 3, 3): (7.0, 1)}
