@@ -10,6 +10,7 @@ is opened only if no open one has room.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from functools import lru_cache
 
@@ -34,7 +35,12 @@ def _encoding(ranks: str):
 
     with open(ranks, "rb") as lines:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+    whole = f"{ranks.removesuffix('.tiktoken')}.json"
+    added = {}
+    if os.path.exists(whole):  # the tokenizer's own file names the tokens that stand beside the merged ones
+        with open(whole, encoding="utf-8") as described:
+            added = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens=added)
 
 
 class Packer:
@@ -72,7 +78,8 @@ def pack_documents(docs: DataFrame, ranks: str | None = None, size: int = SEQUEN
 
     docs needs doc_id and text; ranks is the path of a byte-level BPE rank file
     on each executor, by default byte_bpe_50k.tiktoken in the folder that
-    TOKENIZER_DIR names. A document's tokens end with id 0. Only documents longer
+    TOKENIZER_DIR names. Tokens that a .json file of the same name adds, such as
+    <|endoftext|>, are recognised in texts. A document's tokens end with id 0. Only documents longer
     than a sequence are cut: into full pieces, the first of which may be shorter.
 
     Returns one row for each piece: doc_id, piece (from 0), start (the document's
@@ -87,7 +94,7 @@ def pack_documents(docs: DataFrame, ranks: str | None = None, size: int = SEQUEN
         for part in slices(batches):
             rows = []
             for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), END).astype("<u4")
+                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END).astype("<u4")
                 cuts = [0, *range(len(ids) % size or size, len(ids) + 1, size)] if len(ids) > size else [0, len(ids)]
                 rows += [(doc_id, k, low, high - low, ids[low:high].tobytes()) for k, (low, high) in enumerate(zip(cuts, cuts[1:]))]
             places = [None] * len(rows)

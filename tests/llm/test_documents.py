@@ -101,6 +101,10 @@ def test_packed_ids_equal_the_tokenizer(spark, odd_texts, sf001):
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(300).select("doc_id", "text").unionByName(odd_texts.where("doc_id < 5 or doc_id = 7").selectExpr("-doc_id doc_id", "text"))
+    draw = np.random.default_rng(3)
+    codes = [c for c in (*range(1, 0x3000), *range(0x1F300, 0x1F600))]
+    more = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>\n", "<|endoftext", *("".join(map(chr, draw.choice(codes, 60))) for _ in range(100))]
+    docs = docs.unionByName(spark.createDataFrame([(-100 - k, text) for k, text in enumerate(more)], "doc_id long, text string"))
     texts = {r.doc_id: r.text for r in docs.collect()}
     pieces = packing.pack_documents(docs).toPandas()
     for doc_id, own in pieces.sort_values("piece").groupby("doc_id"):
