@@ -161,11 +161,15 @@ def mix_sources(docs: DataFrame, weights: list[float] | dict, volume: float = 1.
     return rows.join(F.broadcast(rules), "key").select(*[F.col(f"kept.`{c}`") for c in names], "size", "source_size", "target", drawn.alias("shards"))
 
 
-def shuffled_shards(mixed: DataFrame, shards: int = 64, seed: int = 17) -> DataFrame:
-    """The documents of a mix as often as they were drawn, each shard together and in random order."""
+def shuffled_shards(mixed: DataFrame, seed: int = 17) -> DataFrame:
+    """The documents of a mix as often as they were drawn, each shard together and in random order.
+
+    Spark cuts shards that are too large for one task into several, by its advisory
+    partition size, and puts small ones together, so the tasks follow the volume.
+    """
     copies = mixed.select("*", F.posexplode("shards").alias("copy", "shard"))
     order = F.xxhash64(F.lit(seed), "doc_id", "copy")
-    return copies.repartition(shards, "shard").sortWithinPartitions("shard", order).drop("copy")
+    return copies.hint("rebalance", "shard").sortWithinPartitions("shard", order).drop("copy")
 
 
 def source_mix(spark, sf_dir: str) -> DataFrame:
