@@ -189,7 +189,7 @@ SELECT ItemCode, WhsCode, OnHand, coalesce(IsCommited, 0.0) AS IsCommited,
        coalesce(ValidFor, 'Y') AS ValidFor, captured_at
 FROM ({COERCE_LEVEL_MEASURES_SQL}) c"""
 
-_TYPED_LEVELS = f"""
+TYPED_LEVELS = f"""
 SELECT replace(ItemCode, ' ', '') AS ItemCode, WhsCode, OnHand, IsCommited, OnOrder,
        AvgPrice, ValidFor, captured_at, CAST(captured_at AS DATE) AS capture_day
 FROM ({FILL_LEVEL_DEFAULTS_SQL}) f"""
@@ -199,7 +199,7 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY ItemCode, WhsCode, capture_day
             ORDER BY OnHand DESC NULLS LAST, IsCommited DESC, OnOrder DESC, AvgPrice DESC,
                      ValidFor DESC, captured_at DESC) AS rn
-  FROM ({_TYPED_LEVELS}) x) r WHERE rn = 1"""
+  FROM ({TYPED_LEVELS}) x) r WHERE rn = 1"""
 
 LATEST_LEVELS_SQL = f"""
 SELECT ItemCode, WhsCode, OnHand, IsCommited, OnOrder, AvgPrice, ValidFor, captured_at FROM (
@@ -215,7 +215,7 @@ SELECT ItemCode, WhsCode, capture_day, OnHand, IsCommited, OnOrder,
 FROM ({DAILY_LEVELS}) d WHERE OnHand IS NOT NULL"""
 
 REPLENISHMENT_ORDERS_SQL = f"""
-WITH l AS ({_TYPED_LEVELS}),
+WITH l AS ({TYPED_LEVELS}),
 d AS (SELECT ItemCode, WhsCode, capture_day AS day, max(OnHand) AS stock,
              min(OnHand - IsCommited + OnOrder) FILTER (WHERE OnHand = top) AS free
       FROM (SELECT *, max(OnHand) OVER (PARTITION BY ItemCode, WhsCode, capture_day) AS top FROM l

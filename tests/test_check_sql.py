@@ -9,7 +9,7 @@ import importlib
 import pytest
 from oracle import assert_same_rows
 
-PLAN_MODULES = ["readings", "reading_reports", "history", "levels", "workbooks", "inputs", "pipelines"]
+PLAN_MODULES = ["readings", "reading_reports", "history", "levels", "workbooks", "inputs", "pipelines", "planning"]
 
 
 def _cases():
