@@ -57,13 +57,19 @@ def append_table(df: DataFrame, url: str, table: str, user: str | None = None,
 READERS = 16
 
 
+def quoted(name: str, url: str = "") -> str:
+    """A column's name as the database of a URL needs it: Spark creates tables with exactly these names."""
+    return f"`{name}`" if url.startswith(("jdbc:mysql", "jdbc:mariadb")) else f'"{name}"'
+
+
 def date_ranges(first: dt.date | None, last: dt.date | None, parts: int, outside: bool = True,
-                column: str = "RecordDate") -> list[str]:
+                url: str = "") -> list[str]:
     """SQL conditions that cut a table into ``parts`` ranges of days; every row meets exactly one.
 
     Without ``outside`` rows dated before ``first`` or after ``last`` meet none,
     for readers that can't use them. Undated rows are a range of their own.
     """
+    column = quoted("RecordDate", url)
     undated = f"{column} IS NULL"
     if first is None or last is None:
         return [undated, f"{column} IS NOT NULL"] if outside else [undated]
@@ -106,7 +112,7 @@ def append_new_keys(df: DataFrame, url: str, table: str, user: str | None = None
     date. A rerun after a successful append adds nothing. Returns the rows
     appended, counted while writing.
     """
-    ranges = date_ranges(*_dates_of(df), readers, outside=False)
+    ranges = date_ranges(*_dates_of(df), readers, outside=False, url=url)
     existing = read_table(df.sparkSession, url, table, user, password, driver, options, ranges)
     new_rows = rows_without_key(S.project_history(df), existing, S.HISTORY_KEY)
     seen = Observation("appended")
@@ -128,18 +134,20 @@ def history_changes(table: DataFrame, history: DataFrame) -> DataFrame:
     return row_changes(S.project_history(table), S.project_history(history), S.HISTORY_KEY, S.HISTORY_COLUMNS)
 
 
-def apply_staged_changes(connection, table: str, staging: str) -> None:
+def apply_staged_changes(connection, table: str, staging: str, url: str = "") -> None:
     """Apply the changes of a staging table to the reporting table, all of them or none.
 
     ``connection`` is an open DB-API connection to the database. Changed rows are
-    deleted by their key, then inserted with their new values.
+    deleted by their key, then inserted with their new values. ``url`` tells how the
+    database quotes names.
     """
-    same = " AND ".join(f"({table}.{k} = s.{k} OR ({table}.{k} IS NULL AND s.{k} IS NULL))" for k in S.HISTORY_KEY)
-    columns = ", ".join(S.HISTORY_COLUMNS)
+    keys = [quoted(k, url) for k in S.HISTORY_KEY]
+    same = " AND ".join(f"({table}.{k} = s.{k} OR ({table}.{k} IS NULL AND s.{k} IS NULL))" for k in keys)
+    columns, action = ", ".join(quoted(c, url) for c in S.HISTORY_COLUMNS), quoted("action", url)
     cursor = connection.cursor()
     try:
-        cursor.execute(f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE s.action <> '{INSERT}' AND {same})")
-        cursor.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} WHERE action <> '{DELETE}'")
+        cursor.execute(f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE s.{action} <> '{INSERT}' AND {same})")
+        cursor.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} WHERE {action} <> '{DELETE}'")
         connection.commit()
     except Exception:
         connection.rollback()
@@ -159,7 +167,7 @@ def sync_history(history: DataFrame, connection, url: str, table: str, user: str
     """
     spark = history.sparkSession
     login = (user, password, driver, options)
-    current = read_table(spark, url, table, *login, date_ranges(*_dates_of(history), readers))
+    current = read_table(spark, url, table, *login, date_ranges(*_dates_of(history), readers, url=url))
     staging = f"{table}_changes_{uuid.uuid4().hex[:12]}"
     seen = Observation("changes")
     changes = history_changes(current, history).observe(
@@ -167,7 +175,7 @@ def sync_history(history: DataFrame, connection, url: str, table: str, user: str
     changes.write.format("jdbc").options(**_options(url, staging, *login)).mode("error").save()
     counts = seen.get
     if any(counts.values()):
-        apply_staged_changes(connection, table, staging)
+        apply_staged_changes(connection, table, staging, url)
     connection.cursor().execute(f"DROP TABLE {staging}")
     connection.commit()
     log.info("changed %s in %s", counts, table)
