@@ -37,10 +37,10 @@ def shingles(text: str | None) -> set:
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
-@pytest.mark.parametrize("sizes", [(4_000_000, 1_500_000), (700, 900)])
+@pytest.mark.parametrize("sizes", [{}, {"BUCKET": 700, "BLOCK": 900, "SLICE": 500, "MEMBERS": 2, "FREQUENT": 1, "SKETCH": 64}])
 def test_near_copies_equal_brute_force(spark, monkeypatch, sizes):
-    monkeypatch.setattr(similar, "BUCKET", sizes[0])
-    monkeypatch.setattr(similar, "BLOCK", sizes[1])
+    for name, size in sizes.items():
+        monkeypatch.setattr(similar, name, size)
     rows = [r for r in made_up_texts() if r[0] is not None]
     sets = [shingles(r[1]) for r in rows]
     group = list(range(len(rows)))
@@ -53,6 +53,28 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, sizes):
     assert Counter(map(tuple, found)) == Counter((r[0], len(s), least[g]) for r, s, g in zip(rows, sets, group))
 
 
+@pytest.mark.parametrize("frequent", [0, 3, 1000])
+def test_linked_sets_share_an_index_key(monkeypatch, frequent):
+    monkeypatch.setattr(similar, "FREQUENT", frequent)
+    draw = np.random.default_rng(5)
+    for n in [*range(1, 40), *draw.integers(40, 700, 200)]:
+        rated = np.unique(draw.integers(0, 6, 2 * n).astype(np.uint64) << np.uint64(48) | draw.integers(0, 1 << 48, 2 * n).astype(np.uint64))
+        rated = draw.permutation(rated)
+        common = -(-8 * n // 10)
+        extra = draw.integers(0, n - common + 1)  # shingles of one only, dealt out to both
+        one, other = rated[: common + extra], np.concatenate([rated[:common], rated[common + extra : n]])
+        assert len(np.intersect1d(*(similar._index_keys(np.sort(x)) for x in (one, other))))
+
+
+def test_pages_of_common_paragraphs_are_no_candidates(spark):
+    draw = random.Random(2)
+    pool = [" ".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=40)) for _ in range(60)]
+    pages = [(k, "\n".join(draw.sample(pool, 8))) for k in range(600)]
+    sets = similar._distinct_sets(spark.createDataFrame(pages, "doc_id long, text string"), 5).checkpoint()
+    assert similar._keys(sets, 3).groupBy("key").count().where("count > 50").count()
+    assert similar._candidate_links(sets, similar._keys(sets, 3), 4).count() < 30
+
+
 def test_near_copies_of_no_documents(spark):
     assert similar.similar_groups(spark.createDataFrame([], SCHEMA)).count() == 0
     assert similar.similar_groups(spark.createDataFrame([(None, None, None, None)], SCHEMA)).collect()[0].n_shingles == 0
