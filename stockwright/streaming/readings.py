@@ -1,28 +1,27 @@
 """Streaming cleaning of the daily logs, and jump alerts kept right under late data.
 
 Late readings change the order of a series, so a batch recomputes the series it
-touches from all their readings. The largest quantity of each item, warehouse
-and day is kept in a store, and store and result are partitioned alike, by year
-and series bucket. A batch reads and rewrites only the partitions it has
-readings for, and a replayed batch changes nothing.
+touches from all their readings. Each batch adds its largest quantity of each
+item, warehouse and day to a store. Store and result are partitioned alike, by year
+and series bucket, and the store by batch within them. A batch reads and rewrites
+only the partitions it has readings for; a replayed batch replaces what it added.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from stockwright import schema as S
 from stockwright.operators.dedup import largest_per_key
 from stockwright.operators.readings import usable_readings
 from stockwright.plans.readings import STANDARD, CleaningOptions, clean_usable, outlier_rows
-from stockwright.session import ensure_checkpoint_dir
 from stockwright.sinks.parquet import write_partitions
-from stockwright.streaming.tables import BUCKET, DEFAULT_BUCKETS, read_partitions, year_bucket
+from stockwright.streaming.tables import BATCH, BUCKET, DEFAULT_BUCKETS, read_partitions, year_bucket
 
 USABLE = StructType([
     StructField("source_year", IntegerType()),
@@ -31,6 +30,7 @@ USABLE = StructType([
     StructField("RecordDate", S.HISTORY["RecordDate"].dataType),
     StructField("OnHand", S.HISTORY["OnHand"].dataType),
     StructField(BUCKET, IntegerType()),
+    StructField(BATCH, LongType()),
 ])
 
 
@@ -40,19 +40,15 @@ def _series_upsert(store_path: str, table_path: str, compute: Callable[[DataFram
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = largest_per_key(usable_readings(batch), S.YEAR_HISTORY_KEY).withColumn(BUCKET, bucket).persist()
-        try:
-            buckets = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
-            if not buckets:
-                return
-            stored = read_partitions(spark, store_path, USABLE, BUCKET, buckets)
-            merged = largest_per_key(stored.unionByName(fresh), [*S.YEAR_HISTORY_KEY, BUCKET])
-            ensure_checkpoint_dir(spark)
-            merged = merged.checkpoint()    # the store it is read from is replaced below
-            write_partitions(compute(merged).withColumn(BUCKET, bucket), table_path, BUCKET, buckets)
-            write_partitions(merged, store_path, BUCKET, buckets)
-        finally:
-            fresh.unpersist()
+        fresh = largest_per_key(usable_readings(batch), S.YEAR_HISTORY_KEY).withColumns(
+            {BUCKET: bucket, BATCH: F.lit(batch_id).cast("long")})
+        seen = Observation("buckets")
+        (fresh.observe(seen, F.collect_set(BUCKET).alias("buckets")).write.partitionBy(BUCKET, BATCH)
+         .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(store_path))
+        buckets = sorted(seen.get["buckets"] or [])
+        if buckets:
+            usable = read_partitions(spark, store_path, USABLE, BUCKET, buckets)
+            write_partitions(compute(usable).withColumn(BUCKET, bucket), table_path, BUCKET, buckets)
 
     return run_batch
 

@@ -17,6 +17,7 @@ from stockwright.session import ensure_checkpoint_dir
 from stockwright.sinks.parquet import read_parquet, write_partitions
 
 BUCKET = "bucket"
+BATCH = "batch_id"
 DEFAULT_BUCKETS = 8
 
 

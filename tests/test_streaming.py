@@ -3,6 +3,7 @@
 import datetime as dt
 from pathlib import Path
 
+import pytest
 from helpers import readings_df
 from oracle import normalised
 from pyspark.sql import functions as F
@@ -90,6 +91,19 @@ def test_stream_batch_leaves_other_years_files(spark, scratch_dir):
     assert rows(SR.cleaned_history(spark, f"{scratch_dir}/history")) == rows(clean_readings(readings_df(spark, old + new)))
 
 
+@pytest.mark.parametrize("compute", [clean_usable])
+def test_stream_batch_adds_to_the_store_and_keeps_its_files(spark, scratch_dir, compute):
+    run = SR._series_upsert(f"{scratch_dir}/store", f"{scratch_dir}/table", compute, 4)
+
+    def stored():
+        return {str(f) for f in Path(scratch_dir, "store").rglob("*.parquet")}
+
+    run(readings_df(spark, LOG[0]), 0)
+    before = stored()
+    run(readings_df(spark, LOG[1]), 1)
+    assert before and before < stored()
+
+
 def test_stream_daily_totals_ignore_too_late(spark, scratch_dir):
     root = scratch_dir
     chunks = LOG + [[("K2", "W", "50", "2020-Jan-02", 2020, T(80))]]
