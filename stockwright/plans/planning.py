@@ -11,6 +11,7 @@ from stockwright import schema as S
 from stockwright import tables
 from stockwright.functions import strip_spaces
 from stockwright.operators.dedup import largest_per_key
+from stockwright.operators.series import series_window
 from stockwright.plans.history import history_base, with_movements
 from stockwright.plans.levels import TYPED_LEVELS, capture_defaults
 from stockwright.plans.readings import CLEAN_KEEP_ZERO_SQL, STANDARD, clean_readings
@@ -25,19 +26,25 @@ def stockouts(history: DataFrame, use_days: int = 90) -> DataFrame:
 
     ``history`` has one row per item, warehouse and day. The use before a stock-out
     is what left the stock in the ``use_days`` up to it, per day. A series that ends
-    without stock counts up to its last reading. Two windows per series, one in each
-    direction, do the work; their frames hold no more than a running value or
-    ``use_days`` rows.
+    without stock counts up to its last reading. All windows share one order, so a
+    series is sorted once. Only readings where stock runs out or comes back, and the
+    last one, are kept to find each end: it is the next of them.
     """
-    latest_first = Window.partitionBy(*S.SERIES_KEY).orderBy(F.desc("RecordDate"))
-    recent = Window.partitionBy(*S.SERIES_KEY).orderBy(F.unix_date("RecordDate")).rangeBetween(1 - use_days, 0)
-    moved = with_movements(history)
-    starts = moved.withColumns({
-        "daily_use": F.coalesce(F.sum("outflow").over(recent), F.lit(0.0)) / use_days,
-        "back_in": F.min(F.when(F.col("OnHand") > 0, F.col("RecordDate"))).over(latest_first.rowsBetween(Window.unboundedPreceding, 0)),
-        "last_date": F.first("RecordDate").over(latest_first.rowsBetween(Window.unboundedPreceding, 0)),
-    }).where((F.col("OnHand") <= 0) & F.coalesce(F.col("prev_onhand") > 0, F.lit(True)))
-    days = F.date_diff(F.coalesce("back_in", "last_date"), F.col("RecordDate"))
+    in_order = series_window(S.SERIES_KEY)
+    recent_outflow = F.expr(f"""sum(outflow) OVER (PARTITION BY {', '.join(S.SERIES_KEY)} ORDER BY RecordDate ASC NULLS FIRST
+                                RANGE BETWEEN {use_days - 1} PRECEDING AND CURRENT ROW)""")
+    out = F.col("OnHand") <= 0
+    was_out = F.col("prev_onhand") <= 0
+    turns = with_movements(history).withColumns({
+        "daily_use": F.coalesce(recent_outflow, F.lit(0.0)) / use_days,
+        "is_last": F.lead("RecordDate").over(in_order).isNull(),
+        "begins": out & ~F.coalesce(was_out, F.lit(False)),
+    }).where(F.col("begins") | (~out & was_out) | F.col("is_last"))
+    starts = turns.withColumns({
+        "end": F.coalesce(F.lead("RecordDate").over(in_order), F.col("RecordDate")),
+        "back_in": F.lead(F.when(~out, F.col("RecordDate"))).over(in_order),
+    }).where("begins")
+    days = F.date_diff("end", F.col("RecordDate"))
     return starts.select(*S.SERIES_KEY, F.col("RecordDate").alias("first_out"), "back_in", days.alias("days_out"),
                          "daily_use", (F.col("daily_use") * days).alias("missed_units"))
 

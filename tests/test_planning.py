@@ -57,3 +57,8 @@ def test_transfers_let_stock_last_equally_long(spark, sf0001):
             assert units == pytest.approx(wanted[item] * use[item, whs], abs=0.01)
             checked += 1
     assert checked > 50 and len(moved) > 20
+
+
+def test_stockouts_sort_each_series_once(spark):
+    plan = stockouts(series(spark, (0, 0.0)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
