@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from stockwright import tables
+from stockwright.operators.dedup import spread_by_key
 from stockwright.plans.history import history_base
 from stockwright.plans.planning import free_stock, receipts_left, stockouts, transfers
 
@@ -62,3 +63,7 @@ def test_transfers_let_stock_last_equally_long(spark, sf0001):
 def test_stockouts_sort_each_series_once(spark):
     plan = stockouts(series(spark, (0, 0.0)))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 1
+
+
+def test_rows_are_spread_by_their_number(spark):
+    assert spread_by_key(spark.range(3), ["id"], 50_000_000).rdd.getNumPartitions() == 50
