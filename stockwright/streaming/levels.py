@@ -13,9 +13,8 @@ from stockwright.operators.dedup import top_row_per_key
 from stockwright.plans.history import rows_without_key_in
 from stockwright.plans.levels import audit_from_pair_days, pair_day_counts, snapshot_rows
 from stockwright.sinks.parquet import read_parquet
-from stockwright.streaming.tables import read_partitions, replace_partitions
+from stockwright.streaming.tables import BATCH, read_partitions, replace_partitions
 
-BATCH = "batch_id"
 PAIR_DAYS = StructType([
     StructField("ItemCode", StringType()),
     StructField("WhsCode", StringType()),
@@ -42,21 +41,24 @@ def stream_nightly_snapshots(levels: DataFrame, history: DataFrame, table_path:
 
     A key seen again in a later batch keeps the row with the largest OnHand;
     keys the history already holds are never added. Rows are stored by
-    RecordDate, so a batch rewrites only the days it captured.
+    RecordDate, so a batch rewrites only the days it captured, and compares
+    them with those days of the history only.
     """
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = rows_without_key_in(snapshot_rows(batch), history).persist()
+        captured = snapshot_rows(batch).persist()
         try:
-            days = [r[0] for r in new.select("RecordDate").distinct().collect()]
+            days = [r[0] for r in captured.select("RecordDate").distinct().collect()]
             if days:
+                same_days = history.filter(F.col("RecordDate").isin(days) | F.col("RecordDate").isNull())
+                new = rows_without_key_in(captured, same_days)
                 current = read_partitions(spark, table_path, S.HISTORY, "RecordDate", days)
                 merged = top_row_per_key(current.unionByName(new), S.HISTORY_KEY, "OnHand",
                                          columns=S.HISTORY_COLUMNS)
                 replace_partitions(merged, table_path, "RecordDate", days)
         finally:
-            new.unpersist()
+            captured.unpersist()
 
     writer = levels.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint_path)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

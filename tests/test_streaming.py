@@ -150,3 +150,19 @@ def test_state_of_a_day_goes_after_sixty_days(spark, scratch_dir):
     assert {r.key.RecordDate for r in state.select("key").collect()} == {dt.date(2020, 2, 29), dt.date(2020, 3, 3)}
     totals = {r.RecordDate: (r.total_onhand, r.n_items) for r in ST.totals_table(spark, f"{root}/totals").collect()}
     assert totals == {dt.date(2020, 1, 1): (9.0, 1), dt.date(2020, 2, 29): (6.0, 1), dt.date(2020, 3, 3): (7.0, 1)}
+
+
+def test_snapshots_compare_only_the_captured_days(spark, scratch_dir, monkeypatch):
+    compared = []
+
+    def spy(rows, target):
+        compared.append({r[0] for r in target.select("RecordDate").collect()})
+        return rows_without_key_in(rows, target)
+
+    monkeypatch.setattr(SL, "rows_without_key_in", spy)
+    history = spark.createDataFrame([("B", "W", 1.0, 0.0, 0.0, 0.0, "Y", T(d).date()) for d in (-9, 0, 9)], S.HISTORY)
+    _land_levels(spark, LEVELS[:1], f"{scratch_dir}/landing")
+    stream = spark.readStream.schema(S.STOCK_LEVELS).parquet(f"{scratch_dir}/landing")
+    SL.stream_nightly_snapshots(stream, history, f"{scratch_dir}/snap", f"{scratch_dir}/ck").awaitTermination()
+    assert compared == [{T(0).date()}]
+    assert [r.ItemCode for r in SL.snapshot_table(spark, f"{scratch_dir}/snap").collect()] == ["A"]
