@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stockwright import schema as S
 from stockwright.plans.levels import capture_audit, snapshot_rows
 from stockwright.plans.history import rows_without_key_in
-from stockwright.plans.readings import clean_readings, clean_usable
+from stockwright.plans.readings import clean_readings, clean_usable, outlier_rows
 from stockwright.streaming import levels as SL
 from stockwright.streaming import readings as SR
 from stockwright.streaming import totals as ST
@@ -91,7 +91,7 @@ def test_stream_batch_leaves_other_years_files(spark, scratch_dir):
     assert rows(SR.cleaned_history(spark, f"{scratch_dir}/history")) == rows(clean_readings(readings_df(spark, old + new)))
 
 
-@pytest.mark.parametrize("compute", [clean_usable])
+@pytest.mark.parametrize("compute", [clean_usable, outlier_rows])
 def test_stream_batch_adds_to_the_store_and_keeps_its_files(spark, scratch_dir, compute):
     run = SR._series_upsert(f"{scratch_dir}/store", f"{scratch_dir}/table", compute, 4)
 
