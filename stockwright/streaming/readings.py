@@ -1,10 +1,12 @@
 """Streaming cleaning of the daily logs, and jump alerts kept right under late data.
 
 Late readings change the order of a series, so a batch recomputes the series it
-touches from all their readings. Each batch adds its largest quantity of each
-item, warehouse and day to a store. Store and result are partitioned alike, by year
-and series bucket, and the store by batch within them. A batch reads and rewrites
-only the partitions it has readings for; a replayed batch replaces what it added.
+touches from all their readings. Each batch adds its usable readings to a store
+without a shuffle; the largest quantity of each item, warehouse and day is found
+once, when its series is recomputed. Store and result are partitioned alike, by
+year and series bucket, and the store by batch within them. A batch reads and
+rewrites only the partitions it has readings for; a replayed batch replaces what
+it added.
 """
 
 from __future__ import annotations
@@ -17,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from stockwright import schema as S
-from stockwright.operators.dedup import largest_per_key
 from stockwright.operators.readings import usable_readings
 from stockwright.plans.readings import STANDARD, CleaningOptions, clean_usable, outlier_rows
 from stockwright.sinks.parquet import write_partitions
@@ -40,7 +41,7 @@ def _series_upsert(store_path: str, table_path: str, compute: Callable[[DataFram
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = largest_per_key(usable_readings(batch), S.YEAR_HISTORY_KEY).withColumns(
+        fresh = usable_readings(batch).select(*S.YEAR_HISTORY_KEY, "OnHand").withColumns(
             {BUCKET: bucket, BATCH: F.lit(batch_id).cast("long")})
         seen = Observation("buckets")
         (fresh.observe(seen, F.collect_set(BUCKET).alias("buckets")).write.partitionBy(BUCKET, BATCH)

@@ -104,6 +104,14 @@ def test_stream_batch_adds_to_the_store_and_keeps_its_files(spark, scratch_dir,
     assert before and before < stored()
 
 
+def test_stream_batch_stores_readings_as_they_are_and_reduces_them_once(spark, scratch_dir):
+    run = SR._series_upsert(f"{scratch_dir}/store", f"{scratch_dir}/history", clean_usable, 4)
+    batch = readings_df(spark, [("K", "W", q, "2020-Jan-01", 2020, T(0)) for q in ("5", "7", "7", "DC")])
+    run(batch, 0)
+    assert sorted(r.OnHand for r in spark.read.parquet(f"{scratch_dir}/store").collect()) == [5.0, 7.0, 7.0]
+    assert [r.OnHand for r in SR.cleaned_history(spark, f"{scratch_dir}/history").collect()] == [7.0]
+
+
 def test_stream_daily_totals_ignore_too_late(spark, scratch_dir):
     root = scratch_dir
     chunks = LOG + [[("K2", "W", "50", "2020-Jan-02", 2020, T(80))]]
