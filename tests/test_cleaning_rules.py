@@ -139,6 +139,18 @@ def test_inclusive_thresholds(spark):
     assert series_of(repair_jumps(_series(spark, [10.0, 60.0]), S.YEAR_SERIES_KEY)) == [10.0, 60.0]
 
 
+def test_accepted_repair_streams_a_series_through_several_batches(spark):
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "2")
+    try:
+        repaired = repair_against_accepted(_series(spark, [100.0, 5000.0, 4000.0, 110.0, 900.0]), S.YEAR_SERIES_KEY)
+        assert series_of(repaired) == [100.0, 100.0, 100.0, 110.0, 110.0]
+    finally:
+        spark.conf.set(size, before)
+    assert "collect_list" not in repaired._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("values, expected", [
     ([100.0, 5000.0, 110.0], [100.0, 100.0, 110.0]),
     ([100.0, 900.0, 900.0], [100.0, 100.0, 100.0]),
