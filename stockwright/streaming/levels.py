@@ -3,7 +3,7 @@ and the capture-run audit."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
@@ -12,7 +12,7 @@ from stockwright import schema as S
 from stockwright.operators.dedup import top_row_per_key
 from stockwright.plans.history import rows_without_key_in
 from stockwright.plans.levels import audit_from_pair_days, pair_day_counts, snapshot_rows
-from stockwright.sinks.parquet import read_parquet
+from stockwright.sinks.parquet import read_parquet, write_partitions
 from stockwright.streaming.tables import BATCH, read_partitions, replace_partitions
 
 PAIR_DAYS = StructType([
@@ -75,27 +75,28 @@ def stream_capture_audit(levels: DataFrame, partials_path: str, audit_path: str,
     Each batch stores its per-pair counts under its batch id (a replay replaces
     them), then recomputes the audit rows of the capture days it touched and of
     the capture days right after them, whose missing-pair counts depend on them.
+    Of earlier days it reads only their one audit row each, and the counts of
+    those next to the days it touched.
     """
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        partial = pair_day_counts(batch).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        (partial.write.partitionBy("capture_day", BATCH).option("partitionOverwriteMode", "dynamic")
+        audited = read_parquet(spark, audit_path, AUDIT)
+        before = [] if audited is None else audited.select("capture_day").collect()
+        seen = Observation("capture_days")
+        # Rebalanced, a capture day takes a few files however many days a batch holds.
+        partial = pair_day_counts(batch).withColumn(BATCH, F.lit(batch_id).cast("long")).hint("rebalance", "capture_day")
+        (partial.observe(seen, F.collect_set("capture_day").alias("days"))
+         .write.partitionBy("capture_day", BATCH).option("partitionOverwriteMode", "dynamic")
          .mode("overwrite").parquet(partials_path))
-        partials = read_parquet(spark, partials_path, PAIR_DAYS)
-        if partials is None:
-            return
-        touched = {r[0] for r in partials.filter(F.col(BATCH) == batch_id)
-                   .select("capture_day").distinct().collect()}
+        touched = set(seen.get["days"] or [])
         # The capture days seen so far: one value per calendar day.
-        calendar = sorted(r[0] for r in partials.select("capture_day").distinct().collect())
+        calendar = sorted(touched | {r[0] for r in before})
         index = {d: i for i, d in enumerate(calendar)}
-        affected = set(touched) | {calendar[index[d] + 1] for d in touched
-                                   if index[d] + 1 < len(calendar)}
+        affected = touched | {calendar[index[d] + 1] for d in touched if index[d] + 1 < len(calendar)}
         needed = affected | {calendar[index[d] - 1] for d in affected if index[d] > 0}
-        audit = audit_from_pair_days(partials.filter(F.col("capture_day").isin(sorted(needed))))
-        audit = audit.filter(F.col("capture_day").isin(sorted(affected)))
-        replace_partitions(audit, audit_path, "capture_day", sorted(affected))
+        audit = audit_from_pair_days(read_partitions(spark, partials_path, PAIR_DAYS, "capture_day", sorted(needed)))
+        write_partitions(audit.filter(F.col("capture_day").isin(sorted(affected))), audit_path, "capture_day", affected)
 
     writer = levels.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint_path)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

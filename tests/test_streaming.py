@@ -174,3 +174,24 @@ def test_snapshots_compare_only_the_captured_days(spark, scratch_dir, monkeypatc
     SL.stream_nightly_snapshots(stream, history, f"{scratch_dir}/snap", f"{scratch_dir}/ck").awaitTermination()
     assert compared == [{T(0).date()}]
     assert [r.ItemCode for r in SL.snapshot_table(spark, f"{scratch_dir}/snap").collect()] == ["A"]
+
+
+def test_audit_keeps_one_file_for_a_day_and_batch(spark, scratch_dir):
+    root = scratch_dir
+    def night(day, items):
+        return [(f"I{i}", "W", "1", "0", "0", "1", "Y", T(day)) for i in items]
+    # A night between two earlier ones, and a rerun, land after them.
+    chunks = [night(0, range(30)) + night(4, range(20)), night(2, range(10, 40)), night(4, range(15, 25)) + night(5, range(5))]
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")    # as with tables too large for their partitions to be merged
+    try:
+        for k in range(len(chunks)):
+            _land_levels(spark, chunks[k:k + 1], f"{root}/landing")
+            stream = spark.readStream.schema(S.STOCK_LEVELS).parquet(f"{root}/landing")
+            SL.stream_capture_audit(stream, f"{root}/partials", f"{root}/audit", f"{root}/ck").awaitTermination()
+    finally:
+        spark.conf.unset(merging)
+    everything = spark.createDataFrame([r for c in chunks for r in c], S.STOCK_LEVELS)
+    assert rows(SL.audit_table(spark, f"{root}/audit")) == rows(capture_audit(everything))
+    files = spark.read.parquet(f"{root}/partials").inputFiles()
+    assert len(files) == len({f.rsplit("/", 1)[0] for f in files}) == 5
